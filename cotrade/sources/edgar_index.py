@@ -9,6 +9,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cotrade.functions.text import strip_ws
 from cotrade.shipping import ship_by_value
@@ -34,7 +35,7 @@ def _gunzip_one(b):
         return None
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def gunzip_if_compressed(body: pd.Series) -> pd.Series:
     """Gunzip bodies that start with the gzip magic bytes 1F 8B; others pass unchanged.
     A damaged archive gives null."""
