@@ -33,12 +33,20 @@ def latest_publication_dates(rows_with_pub: DataFrame, n: int = 1) -> DataFrame:
         F.col("_pub").alias("pub_date"), "rows")
 
 
+def scanned_rows(pages: DataFrame, materialize: bool = True) -> DataFrame:
+    """Register rows with their parsed publication date. The page scan is the costly step
+    and its rows are used twice (to find the latest dates, then to keep their rows), so
+    they are written once to the shared work folder."""
+    rows = with_pub(reg.scan_html_register(pages))
+    return tables.cut_lineage(rows, pages.sparkSession, "register_rows") if materialize else rows
+
+
 def ingest_fi(pages: DataFrame, days: int = 1, issuer: str | None = None,
-              literal: bool = False) -> DataFrame:
+              literal: bool = False, materialize: bool = True) -> DataFrame:
     """Register rows of the latest `days` publication dates (taken over all issuers
     before the issuer filter), optionally for issuers matching a case-insensitive
     pattern; publication date as ISO text; newest publication first."""
-    rows = with_pub(reg.scan_html_register(pages)).filter(F.col("_pub").isNotNull())
+    rows = scanned_rows(pages, materialize).filter(F.col("_pub").isNotNull())
     latest = latest_publication_dates(rows, days).select(F.col("pub_date").alias("_pub"))
     # At most `days` rows by construction, so broadcasting it is safe.
     kept = rows.join(F.broadcast(latest), "_pub", "left_semi")
@@ -79,7 +87,7 @@ def ingest_and_flag_fi(spark: SparkSession, tables_dir: str, days: int | None =
     revision dedupe and coordinated-buy flags."""
     pages = tables.register_pages(spark, tables_dir)
     if days is None:
-        trades = with_pub(reg.scan_html_register(pages)).filter(F.col("_pub").isNotNull()).withColumn(
+        trades = scanned_rows(pages, materialize=False).filter(F.col("_pub").isNotNull()).withColumn(
             "pub_date", F.date_format("_pub", "yyyy-MM-dd")).select(*INGEST_COLUMNS)
     else:
         trades = ingest_fi(pages, days)

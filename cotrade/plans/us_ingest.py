@@ -1,10 +1,11 @@
 """US ingest: landed daily indexes and ownership documents to the 12-column trade table.
 
-Plan shape: the index fetches are decoded and split into filing lines (small); documents
-are resolved per filing on URL metadata only; every accepted ownership document is parsed
-once where it lies (no shuffle of raw bodies); the parsed documents meet the resolved
-filing lines in one join on fetch_id; transaction x owner expansion, filters and the
-projection are narrow steps after that join.
+Plan shape: the responses table is scanned once into the landed view (payloads decoded,
+documents parsed where they lie, bodies dropped) and written to the shared work folder.
+From there the index texts are split into filing lines (small); documents are resolved per
+filing on URL metadata only; the parsed documents meet the resolved filing lines in one
+join on fetch_id; transaction x owner expansion, filters and the projection are narrow
+steps after that join. No raw body is ever shuffled.
 """
 
 from __future__ import annotations
@@ -19,14 +20,22 @@ from cotrade.plans.us_flagging import flag_us
 from cotrade.sources import edgar_index as ix
 from cotrade.sources import ownership as own
 from cotrade.sources import tables
+from cotrade.sources.landing import landed_view
 
 CONTEXT = ["txt_path", "date_filed", "index_day", "xml_url"]
 
 
-def chosen_filing_lines(responses: DataFrame, days: int | None = 1, as_of=None) -> DataFrame:
+def landed(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
+    """The landed view of the responses table; with materialize it is written once to the
+    shared work folder, so the several steps reading it share one scan of the bodies."""
+    view = landed_view(tables.responses(spark, tables_dir))
+    return tables.cut_lineage(view, spark, "landed") if materialize else view
+
+
+def chosen_filing_lines(view: DataFrame, days: int | None = 1, as_of=None) -> DataFrame:
     """Filing lines of the latest `days` available index days ending on as_of (default:
     the latest landed index day); days=None keeps every landed index day."""
-    decoded = ix.decode_index_payloads(responses)
+    decoded = ix.decode_index_payloads(view)
     lines = ix.scan_filing_index(decoded)
     if days is None:
         return lines
@@ -37,19 +46,14 @@ def chosen_filing_lines(responses: DataFrame, days: int | None = 1, as_of=None)
     return lines.join(F.broadcast(latest.select(F.col("day").alias("index_day"))), "index_day", "left_semi")
 
 
-def parsed_documents(responses: DataFrame) -> DataFrame:
-    """Every accepted ownership document, parsed once (corrupt ones flagged)."""
-    return own.parse_ownership_docs(own.ownership_payloads(responses))
-
-
-def filing_pairs(responses: DataFrame, days: int | None = 1, as_of=None) -> DataFrame:
+def filing_pairs(view: DataFrame, days: int | None = 1, as_of=None) -> DataFrame:
     """All transaction x owner pairs of the chosen filings, with filing context; a filing
     listed twice gives its pairs twice."""
-    lines = chosen_filing_lines(responses, days, as_of)
-    resolved = fl.resolve_filing_docs(lines, responses)
+    lines = chosen_filing_lines(view, days, as_of)
+    resolved = fl.resolve_filing_docs(lines, view)
     per_line = lines.select("txt_path", "date_filed", "index_day").join(resolved, "txt_path").select(
         *CONTEXT, "fetch_id")
-    docs = parsed_documents(responses).join(per_line, "fetch_id")
+    docs = own.ownership_docs(view).join(per_line, "fetch_id")
     return fl.transaction_rows(docs, carry=CONTEXT)
 
 
@@ -63,25 +67,25 @@ def keep_filters(pairs: DataFrame, codes: str = "P,C", ten_pct_only: bool = True
     return fl.filter_pair_codes(kept, parse_code_list(codes))
 
 
-def ingest_us(responses: DataFrame, days: int | None = 1, as_of=None, codes: str = "P,C",
+def ingest_us(view: DataFrame, days: int | None = 1, as_of=None, codes: str = "P,C",
               ten_pct_only: bool = True, keep_otc: bool = False,
               drop_individuals: bool = True) -> DataFrame:
-    pairs = filing_pairs(responses, days, as_of)
+    pairs = filing_pairs(view, days, as_of)
     return fl.project_us_trades(keep_filters(pairs, codes, ten_pct_only, keep_otc, drop_individuals))
 
 
-def ingest_counts_of(responses: DataFrame, days: int | None = None, as_of=None, **filters) -> DataFrame:
+def ingest_counts_of(view: DataFrame, days: int | None = None, as_of=None, **filters) -> DataFrame:
     """Parsed and kept transaction x owner rows per index day, plus a total row.
 
     Every chosen index day appears, with zeros when it yielded nothing."""
-    pairs = filing_pairs(responses, days, as_of)
+    pairs = filing_pairs(view, days, as_of)
     kept = keep_filters(pairs, **filters).select("index_day", F.lit(1).alias("_kept"))
     per_day = (
         pairs.select("index_day", F.lit(0).alias("_kept")).unionByName(kept)
         .groupBy("index_day")
         .agg(F.count_if(F.col("_kept") == 0).alias("parsed"), F.count_if(F.col("_kept") == 1).alias("kept"))
     )
-    day_list = chosen_filing_lines(responses, days, as_of).select("index_day").distinct()
+    day_list = chosen_filing_lines(view, days, as_of).select("index_day").distinct()
     full = day_list.join(per_day, "index_day", "left").select(
         F.col("index_day").alias("day"),
         F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
@@ -114,18 +118,18 @@ def ingest_us_filings(spark: SparkSession, tables_dir: str, days: int | None = N
                       **filters) -> DataFrame:
     """The 12-column US trade table built from the landed responses (days=None: all
     landed index days)."""
-    return ingest_us(tables.responses(spark, tables_dir), days, as_of, **filters)
+    return ingest_us(landed(spark, tables_dir), days, as_of, **filters)
 
 
 def ingest_and_flag_us(spark: SparkSession, tables_dir: str, days: int | None = None, **params) -> DataFrame:
     """Ingest, then coordinated-buy flags on every trade row."""
-    trades = ingest_us(tables.responses(spark, tables_dir), days)
+    trades = ingest_us(landed(spark, tables_dir), days)
     return flag_us(trades, **{**FLAG_DEFAULTS, **params})
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str, days: int | None = None) -> DataFrame:
-    return ingest_counts_of(tables.responses(spark, tables_dir), days)
+    return ingest_counts_of(landed(spark, tables_dir), days)
 
 
 def note_price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return note_coverage(parsed_documents(tables.responses(spark, tables_dir)))
+    return note_coverage(own.ownership_docs(landed(spark, tables_dir, materialize=False)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cotrade.functions.prices import note_price
 from cotrade.operators import filings as fl
-from cotrade.plans.us_ingest import CONTEXT, filing_pairs, keep_filters, parsed_documents
+from cotrade.plans.us_ingest import CONTEXT, filing_pairs, keep_filters, landed
 from cotrade.sources import edgar_index as ix
 from cotrade.sources import ownership as own
 from cotrade.sources import tables
@@ -15,13 +15,13 @@ from cotrade.sources import tables
 
 def decode_index_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of every daily form index fetch (gunzipped when compressed, Latin-1)."""
-    d = ix.decode_index_payloads(tables.responses(spark, tables_dir))
+    d = ix.decode_index_payloads(landed(spark, tables_dir, materialize=False))
     return d.select("fetch_id", "url", "day", "text")
 
 
 def scan_filing_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form 4 filing references from every line of every decoded daily index."""
-    lines = ix.scan_filing_index(ix.decode_index_payloads(tables.responses(spark, tables_dir)))
+    lines = ix.scan_filing_index(ix.decode_index_payloads(landed(spark, tables_dir, materialize=False)))
     return lines.drop("index_day")
 
 
@@ -29,33 +29,33 @@ def latest_index_days(spark: SparkSession, tables_dir: str, as_of=None, n: int =
                       lookback: int = 14) -> DataFrame:
     """Latest n available index days in the lookback window ending on as_of (default: the
     latest landed index day)."""
-    decoded = ix.decode_index_payloads(tables.responses(spark, tables_dir))
+    decoded = ix.decode_index_payloads(landed(spark, tables_dir, materialize=False))
     if as_of is None:
         as_of = ix.available_index_days(decoded).select(F.max("day")).scalar()
     return ix.latest_index_days(decoded, as_of, n, lookback)
 
 
 def filing_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    refs = ix.scan_filing_index(ix.decode_index_payloads(tables.responses(spark, tables_dir)))
+    refs = ix.scan_filing_index(ix.decode_index_payloads(landed(spark, tables_dir, materialize=False)))
     return fl.filing_urls(refs)
 
 
 def extract_xml_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.extract_xml_links(tables.responses(spark, tables_dir))
+    return fl.extract_xml_links(landed(spark, tables_dir, materialize=False))
 
 
 def accept_xml_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return own.accept_xml_responses(tables.responses(spark, tables_dir)).select(
+    return own.accept_xml_responses(landed(spark, tables_dir, materialize=False)).select(
         "fetch_id", "url", "accepted", "is_ownership")
 
 
 def resolve_filing_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = tables.responses(spark, tables_dir)
-    return fl.resolve_filing_docs(ix.scan_filing_index(ix.decode_index_payloads(r)), r)
+    view = landed(spark, tables_dir)
+    return fl.resolve_filing_docs(ix.scan_filing_index(ix.decode_index_payloads(view)), view)
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_documents(tables.responses(spark, tables_dir))
+    return own.ownership_docs(landed(spark, tables_dir, materialize=False))
 
 
 def scan_ownership_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def filter_ten_percent_owners(spark: SparkSession, tables_dir: str, required: bo
 def attach_filing_context(spark: SparkSession, tables_dir: str, days: int | None = None) -> DataFrame:
     """Every parsed transaction x owner pair of the resolved filings with the filing's
     issuer, ticker, period of report, filing date, accession URL and document URL."""
-    pairs = filing_pairs(tables.responses(spark, tables_dir), days)
+    pairs = filing_pairs(landed(spark, tables_dir), days)
     return pairs.select(
         *CONTEXT, "fetch_id", "tx_pos", "owner_pos", "owner_name", "ten_pct", "code", "tx_date",
         "shares", "price",
@@ -127,5 +127,5 @@ def attach_filing_context(spark: SparkSession, tables_dir: str, days: int | None
 
 def project_us_trades(spark: SparkSession, tables_dir: str, days: int | None = None) -> DataFrame:
     """The 12-column rows of kept pairs (default filters) over all landed index days."""
-    pairs = filing_pairs(tables.responses(spark, tables_dir), days)
+    pairs = filing_pairs(landed(spark, tables_dir), days)
     return fl.project_us_trades(keep_filters(pairs))

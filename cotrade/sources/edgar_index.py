@@ -55,18 +55,16 @@ def index_manifest(spark: SparkSession, start: dt.date, end: dt.date,
     )
 
 
-def index_responses(responses: DataFrame) -> DataFrame:
-    """Fetches of daily form indexes with status 200 (repeated fetches kept)."""
-    return responses.filter(F.col("url").endswith(".idx") & (F.col("status") == 200))
-
-
-def decode_index_payloads(responses: DataFrame) -> DataFrame:
-    """fetch_id, url, day (from the file name) and the Latin-1 text of each index fetch."""
-    idx = index_responses(responses).select("fetch_id", "url", "body")
+def decode_index_payloads(view: DataFrame) -> DataFrame:
+    """fetch_id, url, day (from the file name) and the Latin-1 text of each daily index
+    fetch with status 200 (repeated fetches kept). `view` is the landed view of the
+    responses (cotrade.sources.landing), where the body was gunzipped when it started
+    with 1F 8B and decoded once."""
+    idx = view.filter((F.col("kind") == "index") & (F.col("status") == 200))
     return idx.select(
         "fetch_id", "url",
         F.try_to_date(F.regexp_extract("url", INDEX_URL_DAY, 1), "yyyyMMdd").alias("day"),
-        F.decode(gunzip_if_compressed("body"), "ISO-8859-1").alias("text"),
+        F.col("index_text").alias("text"),
     )
 
 

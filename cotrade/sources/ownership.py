@@ -1,7 +1,7 @@
 """Ownership documents (Form 4 XML): acceptance, parsing and flattening.
 
-Each document is parsed exactly once, inside Arrow batches on the executors, into one
-nested row (header fields plus arrays of owners, non-derivative transactions and
+Each document is parsed exactly once (see cotrade.sources.landing), inside Arrow batches
+on the executors, into one nested row (header fields plus arrays of owners, non-derivative transactions and
 footnotes). Everything after that is built-in Spark: inline/explode, higher-order
 functions and joins. Spark's own xpath functions are not used because they re-parse the
 document for every expression and abort the whole job on a single malformed document;
@@ -11,7 +11,6 @@ a malformed document here becomes a row with corrupt = true instead.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,19 +22,18 @@ OWNERSHIP_MARKER = "<ownershipDocument"
 
 ship_by_value(__name__)
 
-DOC_SCHEMA = (
-    "fetch_id bigint, url string, corrupt boolean, issuer_name string, ticker string, "
-    "period_raw string, remarks string, n_footnote_elements int, "
-    "owners array<struct<owner_pos:int,name:string,raw_flag:string>>, "
-    "transactions array<struct<tx_pos:int,code:string,tx_date:string,shares:string,"
-    "price:string,footnote_ids:array<string>>>, "
-    "footnotes array<struct<footnote_id:string,text:string>>"
+# Fields of one parsed document; the nested arrays keep document order.
+DOC_FIELDS_DDL = (
+    "corrupt:boolean,issuer_name:string,ticker:string,period_raw:string,remarks:string,"
+    "n_footnote_elements:int,"
+    "owners:array<struct<owner_pos:int,name:string,raw_flag:string>>,"
+    "transactions:array<struct<tx_pos:int,code:string,tx_date:string,shares:string,"
+    "price:string,footnote_ids:array<string>>>,"
+    "footnotes:array<struct<footnote_id:string,text:string>>"
 )
-
-_ARROW_SCHEMA = pa.schema([
-    ("fetch_id", pa.int64()), ("url", pa.string()), ("corrupt", pa.bool_()),
-    ("issuer_name", pa.string()), ("ticker", pa.string()), ("period_raw", pa.string()),
-    ("remarks", pa.string()), ("n_footnote_elements", pa.int32()),
+DOC_FIELDS_ARROW = [
+    ("corrupt", pa.bool_()), ("issuer_name", pa.string()), ("ticker", pa.string()),
+    ("period_raw", pa.string()), ("remarks", pa.string()), ("n_footnote_elements", pa.int32()),
     ("owners", pa.list_(pa.struct([("owner_pos", pa.int32()), ("name", pa.string()),
                                    ("raw_flag", pa.string())]))),
     ("transactions", pa.list_(pa.struct([
@@ -43,32 +41,15 @@ _ARROW_SCHEMA = pa.schema([
         ("shares", pa.string()), ("price", pa.string()),
         ("footnote_ids", pa.list_(pa.string()))]))),
     ("footnotes", pa.list_(pa.struct([("footnote_id", pa.string()), ("text", pa.string())]))),
-])
+]
 
 
-def accept_xml_responses(responses: DataFrame) -> DataFrame:
+def accept_xml_responses(view: DataFrame) -> DataFrame:
     """fetch_id, url, fetched_at and two marks for every response whose url ends in .xml:
     accepted (status 200, xml content type, non-empty body) and is_ownership (accepted and
-    the body holds '<ownershipDocument'). The body itself is not carried on."""
-    r = responses.filter(F.lower(F.col("url")).endswith(".xml"))
-    accepted = (
-        (F.col("status") == 200)
-        & F.coalesce(F.lower(F.col("content_type")).contains("xml"), F.lit(False))
-        & F.coalesce(F.length("body") > 0, F.lit(False))
-    )
-    is_own = accepted & (F.instr(F.decode("body", "UTF-8"), OWNERSHIP_MARKER) > 0)
-    return r.select("fetch_id", "url", "fetched_at", accepted.alias("accepted"),
-                    is_own.alias("is_ownership"))
-
-
-def ownership_payloads(responses: DataFrame) -> DataFrame:
-    """Responses that are accepted ownership documents: fetch_id, url, body."""
-    r = responses.filter(F.lower(F.col("url")).endswith(".xml") & (F.col("status") == 200))
-    return r.filter(
-        F.coalesce(F.lower(F.col("content_type")).contains("xml"), F.lit(False))
-        & (F.length("body") > 0)
-        & (F.instr(F.decode("body", "UTF-8"), OWNERSHIP_MARKER) > 0)
-    ).select("fetch_id", "url", "body")
+    the body holds '<ownershipDocument')."""
+    return view.filter(F.col("kind") == "document").select(
+        "fetch_id", "url", "fetched_at", "accepted", "is_ownership")
 
 
 def _text(node) -> str | None:
@@ -130,20 +111,10 @@ def parse_ownership_xml(body: bytes) -> dict:
     }
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        cols = batch.to_pydict()
-        for fid, url, body in zip(cols["fetch_id"], cols["url"], cols["body"]):
-            rec = parse_ownership_xml(body)
-            rec["fetch_id"], rec["url"] = fid, url
-            rows.append(rec)
-        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
-
-
-def parse_ownership_docs(payloads: DataFrame) -> DataFrame:
-    """Nested document rows (DOC_SCHEMA) from (fetch_id, url, body) payload rows."""
-    return payloads.select("fetch_id", "url", "body").mapInArrow(_parse_batches, DOC_SCHEMA)
+def ownership_docs(view: DataFrame) -> DataFrame:
+    """One row per accepted ownership document: fetch_id, url and the parsed fields
+    (corrupt documents have corrupt = true and no other fields)."""
+    return view.filter(F.col("is_ownership")).select("fetch_id", "url", "doc.*")
 
 
 def scan_ownership_docs(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotrade.functions.text import html_cell_text, html_unescape, strip_ws
+from cotrade.sources.tables import spread
 
 TABLE_RE = r"(?is)<table\b[^>]*>(.*?)</table>"
 ROW_RE = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -69,7 +70,8 @@ def _clean_number(c: Column) -> Column:
 def scan_html_register(pages: DataFrame) -> DataFrame:
     """One row per body row of each page's register table: page_no, row_pos (from 1) and
     the 17 register columns as cleaned text (absent headers give null)."""
-    t = pages.select("page_no", register_table(F.col("html")).alias("_t")).filter(F.col("_t").isNotNull())
+    t = spread(pages.select("page_no", "html"))
+    t = t.select("page_no", register_table(F.col("html")).alias("_t")).filter(F.col("_t").isNotNull())
     t = t.select("page_no", F.transform(_first_row_headers(F.col("_t")), lambda h: F.lower(h)).alias("_h"),
                  F.filter(F.regexp_extract_all("_t", F.lit(ROW_RE), 1), lambda r: r.rlike(r"(?i)<td\b")).alias("_rows"))
     keys = F.transform("_h", lambda h: F.element_at(

@@ -70,6 +70,16 @@ def cut_lineage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy parsing when the source yields fewer
+    splits than the cluster has cores (a small table in one file); large sources already
+    have enough splits and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def same_path(a: str, b: str) -> bool:
     return a.rstrip("/") == b.rstrip("/")
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cotrade.operators import filings as fl
-from cotrade.plans.us_ingest import ingest_counts_of, ingest_us, note_coverage, parsed_documents
+from cotrade.plans.us_ingest import ingest_counts_of, ingest_us, note_coverage
 from cotrade.sources import edgar_index as ix
 from cotrade.sources import ownership as own
+from cotrade.sources.landing import landed_view
 
 BASE = ix.ARCHIVE_BASE
 RESP = "fetch_id bigint, url string, fetched_at timestamp, status int, content_type string, body binary"
@@ -62,7 +63,7 @@ def folder(cik, acc):
     return f"{BASE}edgar/data/{cik}/{acc.replace('-', '')}"
 
 
-def landed(spark):
+def responses(spark):
     t = dt.datetime(2025, 8, 13, 6, 0)
     f1 = folder("1234567", "0001234567-25-000001")
     f2 = folder("7654321", "0007654321-25-000002")
@@ -84,6 +85,10 @@ def landed(spark):
     return spark.createDataFrame(rows, RESP)
 
 
+def landed(spark):
+    return landed_view(responses(spark))
+
+
 def test_index_lines(spark):
     lines = ix.scan_filing_index(ix.decode_index_payloads(landed(spark))).collect()
     assert [(r.form_type, r.cik, r.company_name) for r in lines] == [
@@ -112,7 +117,7 @@ def test_links_and_resolution(spark):
 
 
 def test_documents(spark):
-    docs = parsed_documents(landed(spark))
+    docs = own.ownership_docs(landed(spark))
     head = {x.fetch_id: x for x in own.scan_ownership_docs(docs).collect()}
     assert head[9].corrupt and head[9].issuer_name is None
     assert head[3].issuer_name == "Acme & Sons Inc" and head[3].n_owners == 2 and head[3].n_transactions == 1
@@ -127,7 +132,7 @@ def test_documents(spark):
 
 
 def test_backfill_uses_first_note_with_a_number(spark):
-    docs = parsed_documents(landed(spark))
+    docs = own.ownership_docs(landed(spark))
     b = fl.backfill_prices(docs).filter("fetch_id = 3").collect()[0]
     assert b.price == pytest.approx(10.25) and b.price_from_note
     assert (b.price_min_from_note, b.price_max_from_note) == (10.0, 10.5)
@@ -155,7 +160,7 @@ def test_ingest_end_to_end(spark):
 
 
 def test_pairs_keep_all_owners(spark):
-    docs = parsed_documents(landed(spark))
+    docs = own.ownership_docs(landed(spark))
     pairs = fl.attribute_transactions(docs).filter("fetch_id = 3").collect()
     assert len(pairs) == 2 and {p.shares for p in pairs} == {"500"}
     kept = fl.filter_ten_percent_owners(fl.attribute_transactions(docs)).filter("fetch_id = 3").count()
