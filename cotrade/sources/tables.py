@@ -74,6 +74,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy parsing when the source yields fewer
     splits than the cluster has cores (a small table in one file); large sources already
     have enough splits and pass unchanged."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
