@@ -4,7 +4,8 @@ The party graph (an edge between two parties of one flagged group) is never buil
 parties and groups form a bipartite graph with one edge per membership, whose connected
 components are exactly those of the party graph. Components are found by min-label
 propagation: each group takes the smallest label of its parties, each party the smallest
-label of its groups, until no label changes. Every round is two joins and two hash
+label of its groups and then the label of that label (pointer jumping, which shortens
+long chains in logarithmically many rounds), until no label changes. Every round is two joins and two hash
 aggregations on the membership table, and the label table is written to the shared work
 folder each round so that a lost executor never replays earlier rounds."""
 
@@ -27,6 +28,9 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_rounds
         proposed = m.join(group_label, "group_id").groupBy("party").agg(F.min("glabel").alias("new_label"))
         step = labels.join(proposed, "party", "left").select(
             "party", "label", F.least("label", F.coalesce("new_label", "label")).alias("next"))
+        hop = step.select(F.col("party").alias("_via"), F.col("next").alias("_hop"))
+        step = step.join(hop, step["next"] == hop["_via"], "left").select(
+            "party", "label", F.least("next", F.coalesce("_hop", "next")).alias("next"))
         step = cut_lineage(step, spark, "components")
         changed = step.filter(F.col("next") != F.col("label")).limit(1).count()
         labels = step.select("party", F.col("next").alias("label"))
