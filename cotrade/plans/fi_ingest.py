@@ -77,8 +77,15 @@ def scan_html_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_fi_register(spark: SparkSession, tables_dir: str, days: int = 1,
-                       issuer: str | None = None) -> DataFrame:
-    return ingest_fi(tables.register_pages(spark, tables_dir), days, issuer)
+                       issuer: str | None = None, output_path: str | None = None) -> DataFrame:
+    """The FI trade table of the latest publication days, written as CSV (replacing the
+    folder's earlier content; default: a fresh folder in the shared work directory) and
+    returned, newest publication first, as read back from that folder."""
+    path = output_path or tables.new_work_path(spark, "fi_trades_csv")
+    write_fi_trades(ingest_fi(tables.register_pages(spark, tables_dir), days, issuer), path)
+    back = tables.read_trades_csv(spark, path, INGEST_COLUMNS).withColumns({
+        "page_no": F.col("page_no").cast("bigint"), "row_pos": F.col("row_pos").cast("int")})
+    return back.orderBy(F.col("pub_date").desc(), "page_no", "row_pos")
 
 
 def ingest_and_flag_fi(spark: SparkSession, tables_dir: str, days: int | None = None,

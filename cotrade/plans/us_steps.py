@@ -58,18 +58,14 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return own.ownership_docs(landed(spark, tables_dir, materialize=False))
 
 
-def scan_ownership_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header row per accepted ownership document; corrupt ones flagged."""
-    return own.scan_ownership_docs(_docs(spark, tables_dir))
-
-
-def write_ownership_scan(spark: SparkSession, tables_dir: str, output_path: str,
-                         quarantine_path: str) -> None:
-    """Write well-formed document headers and, separately, a quarantine of corrupt
-    documents (fetch_id, url) for inspection."""
-    scanned = own.scan_ownership_docs(_docs(spark, tables_dir))
-    scanned.filter(~F.col("corrupt")).write.mode("overwrite").parquet(output_path)
-    scanned.filter(F.col("corrupt")).select("fetch_id", "url").write.mode("overwrite").parquet(quarantine_path)
+def scan_ownership_docs(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Header row per accepted ownership document; corrupt ones flagged and also written,
+    with fetch_id and url, to a quarantine table (default: a fresh folder in the shared
+    work directory)."""
+    scanned = own.scan_ownership_docs(own.ownership_docs(landed(spark, tables_dir)))
+    path = quarantine_path or tables.new_work_path(spark, "quarantine")
+    scanned.filter(F.col("corrupt")).select("fetch_id", "url").write.mode("overwrite").parquet(path)
+    return scanned
 
 
 def explode_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
