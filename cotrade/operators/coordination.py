@@ -17,35 +17,62 @@ A null in any key never matches, so such rows are never flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MEDIAN_FLOOR = 1e-9
 FLAG_COLUMNS = ["coordinated", "coordinated_buyers", "coord_span_abs", "coord_span_pct", "coord_basis"]
 
 
+def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of `value` per group (mean of the two middle values for an even count),
+    without holding a group's values in one task's memory.
+
+    Rows are first reduced to (group, value, count), partially aggregated before the
+    shuffle, so a hot group's values spread over many tasks. A window over each group's
+    distinct values (a spillable sort) gives running counts, and the one or two distinct
+    values covering the middle ranks give the median."""
+    counted = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    by_group = Window.partitionBy(*keys)
+    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({
+        "_end": F.sum("_c").over(running),
+        "_n": F.sum("_c").over(by_group),
+    })
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+    start = F.col("_end") - F.col("_c")
+    middle = ranked.filter((start <= hi) & (F.col("_end") - 1 >= lo))
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median_price"))
+
+
 def group_stats(rows: DataFrame, keys: list[str], party: str = "_party", price: str = "_price",
                 extra: dict[str, Column] | None = None) -> DataFrame:
     """parties, rows, priced, min_price, max_price, median_price and span per group.
 
-    Rows with a null key are left out (they can never be flagged)."""
+    Rows with a null key are left out (they can never be flagged). Counts, distinct
+    parties, min and max are one hash aggregation; the median comes from exact_median and
+    is joined on the group key (both sides have one row per group)."""
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
+    kept = rows.filter(cond)
     aggs = [
         F.count_distinct(party).alias("parties"),
         F.count(F.lit(1)).alias("rows"),
         F.count(price).alias("priced"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.median(price).alias("median_price"),
     ]
     if extra:
         aggs += [v.alias(k) for k, v in extra.items()]
+    stats = kept.groupBy(*keys).agg(*aggs)
     return (
-        rows.filter(cond).groupBy(*keys).agg(*aggs)
+        stats.join(exact_median(kept, keys, price), keys, "left")
         .withColumn("span", F.col("max_price") - F.col("min_price"))
+        .select(*keys, "parties", "rows", "priced", "min_price", "max_price", "median_price", "span",
+                *(extra or {}).keys())
     )
 
 

@@ -162,3 +162,24 @@ def test_tolerance_sweep_monotone(spark, small_dir):
                 assert r2["flagged_rows"] >= r["flagged_rows"]
     default = rows[(0.02, 0.003)]
     assert default["flagged_rows"] == flag_us(df).filter("coordinated").count()
+
+
+def test_exact_median_against_python(spark):
+    import random
+
+    from cotrade.operators.coordination import exact_median
+
+    rnd = random.Random(3)
+    rows = []
+    # one hot group with many repeated values, several small ones, odd and even counts
+    rows += [("hot", float(rnd.randint(1, 40))) for _ in range(5001)]
+    for g in range(30):
+        rows += [(f"g{g}", round(rnd.uniform(1, 100), 2)) for _ in range(rnd.randint(1, 9))]
+    rows += [("nulls", None), ("nulls", 2.0), ("nulls", 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median_price for r in exact_median(df, ["g"], "v").collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got == pytest.approx({g: statistics.median(v) for g, v in groups.items()})
