@@ -137,14 +137,3 @@ def apply_flags(rows: DataFrame, flagged: DataFrame, keys: list[str], basis: str
         "coord_span_pct": F.when(hit, F.col("_g_span_pct")),
         "coord_basis": F.lit(basis),
     }).drop(*[f"_g{i}" for i in range(len(keys))], "_g_parties", "_g_span", "_g_span_pct")
-
-
-def empty_flags() -> dict[str, Column]:
-    """Flag columns with their defaults, so that every output has the full schema."""
-    return {
-        "coordinated": F.lit(False),
-        "coordinated_buyers": F.lit(0).cast("bigint"),
-        "coord_span_abs": F.lit(None).cast("double"),
-        "coord_span_pct": F.lit(None).cast("double"),
-        "coord_basis": F.lit("").cast("string"),
-    }

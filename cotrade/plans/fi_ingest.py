@@ -94,7 +94,7 @@ def ingest_and_flag_fi(spark: SparkSession, tables_dir: str, days: int | None =
     revision dedupe and coordinated-buy flags."""
     pages = tables.register_pages(spark, tables_dir)
     if days is None:
-        trades = scanned_rows(pages, materialize=False).filter(F.col("_pub").isNotNull()).withColumn(
+        trades = scanned_rows(pages).filter(F.col("_pub").isNotNull()).withColumn(
             "pub_date", F.date_format("_pub", "yyyy-MM-dd")).select(*INGEST_COLUMNS)
     else:
         trades = ingest_fi(pages, days)

@@ -103,6 +103,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "emptyValue": "",
     "nullValue": "",
+    # keep padded text exactly as it is (the writer trims by default)
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

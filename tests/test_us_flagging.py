@@ -183,3 +183,22 @@ def test_exact_median_against_python(spark):
         if v is not None:
             groups.setdefault(g, []).append(v)
     assert got == pytest.approx({g: statistics.median(v) for g, v in groups.items()})
+
+
+def test_legacy_aliases_copy_buy_columns(spark):
+    from cotrade.plans.us_flagging import with_legacy_aliases
+
+    df = spark.createDataFrame(case_rows(CASES), SCHEMA)
+    out = with_legacy_aliases(flag_us_directions(df)).collect()
+    assert all(r["coordinated"] == r["coordinated_buy"] and r["coord_basis"] == r["coord_buy_basis"] for r in out)
+
+
+def test_index_manifest_days(spark):
+    import datetime as dt
+
+    from cotrade.sources.edgar_index import index_manifest
+
+    rows = index_manifest(spark, dt.date(2025, 3, 30), dt.date(2025, 4, 2)).collect()
+    assert [r.day for r in rows] == [dt.date(2025, 3, 30) + dt.timedelta(days=i) for i in range(4)]
+    assert rows[0].quarter == 1 and rows[-1].quarter == 2
+    assert rows[-1].url.endswith("edgar/daily-index/2025/QTR2/form.20250402.idx")
