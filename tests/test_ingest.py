@@ -4,7 +4,6 @@ import datetime as dt
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from cotrade.operators import filings as fl
 from cotrade.plans.us_ingest import ingest_counts_of, ingest_us, note_coverage

@@ -1,7 +1,5 @@
 """Register page extraction on hand-built pages (content made up for the tests)."""
 
-import datetime as dt
-
 from cotrade.plans.fi_ingest import ingest_fi
 from cotrade.sources.register import scan_html_register
 

@@ -1,11 +1,9 @@
 """Exact round trips, approximation bounds and brute-force checks for jobs without
 reference SQL."""
 
-import datetime as dt
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from cotrade.functions.text import register_date

@@ -5,7 +5,6 @@ import re
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from cotrade.plans.us_flagging import flag_us, flag_us_directions, tolerance_sweep
 from cotrade.sources.tables import US_TRADE_COLUMNS
