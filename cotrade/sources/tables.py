@@ -119,6 +119,8 @@ def write_trades_csv(df: DataFrame, path: str) -> None:
 
 
 def read_trades_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a trade CSV folder back as text columns; only empty fields become null."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a trade CSV folder as text columns matched by header name (any column order);
+    only empty fields become null. Listed columns missing from the file are null."""
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
+    have = set(df.columns)
+    return df.select([F.col(f"`{c}`") if c in have else F.lit(None).cast("string").alias(c) for c in columns])

@@ -4,6 +4,7 @@ reference SQL."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cotrade.functions.text import register_date
@@ -115,3 +116,22 @@ def test_latest_days_and_spans(spark, small_dir):
     spans = fi_ingest.page_date_spans(spark, small_dir).collect()
     assert all(r.dated_rows <= r.rows for r in spans)
     assert max(r.latest for r in spans if r.latest) == latest[0].pub_date
+
+
+def test_flag_us_cli_reads_columns_by_name(spark, small_dir):
+    from cotrade.plans.us_flagging import flag_us_coordinated, write_flag_us
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = tables.us_trades(spark, small_dir)
+    # the original tool's column order puts buyer first
+    order = ["buyer", "issuer", "ticker", "trade_date", "filing_date", "price", "price_min_from_note",
+             "price_max_from_note", "shares", "transaction_code", "accession_url", "xml_url"]
+    tables.write_trades_csv(src.select(*order), os.path.join(base, "in"))
+    write_flag_us(spark, os.path.join(base, "in"), os.path.join(base, "out"))
+    cols = tables.US_TRADE_COLUMNS + ["coordinated", "coordinated_buyers", "coord_span_abs", "coord_span_pct", "coord_basis"]
+    back = tables.read_trades_csv(spark, os.path.join(base, "out"), cols)
+    direct = flag_us_coordinated(spark, small_dir)
+    assert back.filter("coordinated = 'true'").count() == direct.filter("coordinated").count()
+    assert back.count() == direct.count()
+    with pytest.raises(ValueError):
+        write_flag_us(spark, os.path.join(base, "in"), os.path.join(base, "in"))
