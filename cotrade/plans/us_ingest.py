@@ -25,10 +25,12 @@ from cotrade.sources.landing import landed_view
 CONTEXT = ["txt_path", "date_filed", "index_day", "xml_url"]
 
 
-def landed(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
-    """The landed view of the responses table; with materialize it is written once to the
-    shared work folder, so the several steps reading it share one scan of the bodies."""
-    view = landed_view(tables.responses(spark, tables_dir))
+def landed(spark: SparkSession, tables_dir: str, materialize: bool = True,
+           kinds: tuple[str, ...] | None = None, parse: bool = True) -> DataFrame:
+    """The landed view of the responses table (optionally only some kinds, or without
+    parsing documents); with materialize it is written once to the shared work folder,
+    so the several steps reading it share one scan of the bodies."""
+    view = landed_view(tables.responses(spark, tables_dir), kinds, parse)
     return tables.cut_lineage(view, spark, "landed") if materialize else view
 
 
@@ -132,4 +134,4 @@ def ingest_counts(spark: SparkSession, tables_dir: str, days: int | None = None)
 
 
 def note_price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return note_coverage(own.ownership_docs(landed(spark, tables_dir, materialize=False)))
+    return note_coverage(own.ownership_docs(landed(spark, tables_dir, materialize=False, kinds=("document",))))

@@ -13,15 +13,19 @@ from cotrade.sources import ownership as own
 from cotrade.sources import tables
 
 
+def _index_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed(spark, tables_dir, materialize=False, kinds=("index",), parse=False)
+
+
 def decode_index_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of every daily form index fetch (gunzipped when compressed, Latin-1)."""
-    d = ix.decode_index_payloads(landed(spark, tables_dir, materialize=False))
+    d = ix.decode_index_payloads(_index_view(spark, tables_dir))
     return d.select("fetch_id", "url", "day", "text")
 
 
 def scan_filing_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form 4 filing references from every line of every decoded daily index."""
-    lines = ix.scan_filing_index(ix.decode_index_payloads(landed(spark, tables_dir, materialize=False)))
+    lines = ix.scan_filing_index(ix.decode_index_payloads(_index_view(spark, tables_dir)))
     return lines.drop("index_day")
 
 
@@ -29,40 +33,41 @@ def latest_index_days(spark: SparkSession, tables_dir: str, as_of=None, n: int =
                       lookback: int = 14) -> DataFrame:
     """Latest n available index days in the lookback window ending on as_of (default: the
     latest landed index day)."""
-    decoded = ix.decode_index_payloads(landed(spark, tables_dir, materialize=False))
+    decoded = ix.decode_index_payloads(_index_view(spark, tables_dir))
     if as_of is None:
         as_of = ix.available_index_days(decoded).select(F.max("day")).scalar()
     return ix.latest_index_days(decoded, as_of, n, lookback)
 
 
 def filing_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    refs = ix.scan_filing_index(ix.decode_index_payloads(landed(spark, tables_dir, materialize=False)))
+    refs = ix.scan_filing_index(ix.decode_index_payloads(_index_view(spark, tables_dir)))
     return fl.filing_urls(refs)
 
 
 def extract_xml_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.extract_xml_links(landed(spark, tables_dir, materialize=False))
+    return fl.extract_xml_links(landed(spark, tables_dir, materialize=False, kinds=("index_page",), parse=False))
 
 
 def accept_xml_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return own.accept_xml_responses(landed(spark, tables_dir, materialize=False)).select(
+    return own.accept_xml_responses(landed(spark, tables_dir, materialize=False, kinds=("document",),
+                                           parse=False)).select(
         "fetch_id", "url", "accepted", "is_ownership")
 
 
 def resolve_filing_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    view = landed(spark, tables_dir)
+    view = landed(spark, tables_dir, parse=False)
     return fl.resolve_filing_docs(ix.scan_filing_index(ix.decode_index_payloads(view)), view)
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return own.ownership_docs(landed(spark, tables_dir, materialize=False))
+    return own.ownership_docs(landed(spark, tables_dir, materialize=False, kinds=("document",)))
 
 
 def scan_ownership_docs(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Header row per accepted ownership document; corrupt ones flagged and also written,
     with fetch_id and url, to a quarantine table (default: a fresh folder in the shared
     work directory)."""
-    scanned = own.scan_ownership_docs(own.ownership_docs(landed(spark, tables_dir)))
+    scanned = own.scan_ownership_docs(own.ownership_docs(landed(spark, tables_dir, kinds=("document",))))
     path = quarantine_path or tables.new_work_path(spark, "quarantine")
     scanned.filter(F.col("corrupt")).select("fetch_id", "url").write.mode("overwrite").parquet(path)
     return scanned

@@ -53,10 +53,17 @@ def _parse_passthrough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield rest.append_column("doc", pa.array(docs, type=doc_type))
 
 
-def landed_view(responses: DataFrame) -> DataFrame:
-    """The compact view (VIEW_DDL) of every response, from a single scan of the table."""
-    r = spread(responses.select("fetch_id", "url", "fetched_at", "status", "content_type", "body"))
+def landed_view(responses: DataFrame, kinds: tuple[str, ...] | None = None, parse: bool = True) -> DataFrame:
+    """The compact view (VIEW_DDL) of the responses, from a single scan of the table.
+
+    kinds keeps only responses of those kinds, and is applied before any decoding (a step
+    that needs only index texts never parses a document). With parse=False documents
+    get their acceptance marks but are not parsed, so no Python worker runs."""
+    r = responses.select("fetch_id", "url", "fetched_at", "status", "content_type", "body")
     kind = response_kind(F.col("url"))
+    if kinds is not None:
+        r = r.filter(kind.isin(*kinds))
+    r = spread(r)
     ok = F.col("status") == 200
     text = F.decode("body", "UTF-8")
     accepted = (
@@ -72,10 +79,15 @@ def landed_view(responses: DataFrame) -> DataFrame:
         (accepted & (F.instr(text, OWNERSHIP_MARKER) > 0)).alias("is_ownership"),
         F.col("body"),
     )
+    if kinds is None or "index" in kinds:
+        index_text = F.decode(gunzip_if_compressed("idx_body"), "ISO-8859-1")
+    else:
+        index_text = F.lit(None).cast("string")
     decoded = marked.select(
         "fetch_id", "url", "fetched_at", "status", "content_type", "kind",
-        F.decode(gunzip_if_compressed("idx_body"), "ISO-8859-1").alias("index_text"),
-        "hrefs", "accepted", "is_ownership",
+        index_text.alias("index_text"), "hrefs", "accepted", "is_ownership",
         F.when(F.col("is_ownership"), F.col("body")).alias("own_body"),
     )
-    return decoded.mapInArrow(_parse_passthrough, VIEW_DDL)
+    if parse:
+        return decoded.mapInArrow(_parse_passthrough, VIEW_DDL)
+    return decoded.drop("own_body").withColumn("doc", F.lit(None).cast(f"struct<{DOC_FIELDS_DDL}>"))
