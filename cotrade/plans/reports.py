@@ -98,3 +98,29 @@ def coordination_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = buys.join(flagged, ["issuer", "_gdate"], "left_semi").select(
         F.col("_party").alias("party"), F.struct("issuer", "_gdate").alias("group_id"))
     return connected_components(spark, members)
+
+
+def issuer_coordination_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and issuer, the history of coordinated buying over the whole period:
+    flagged groups and days, the largest number of parties in one group, the mean relative
+    span, and the first and last flagged day. Built from the flagged-group tables of both
+    flaggers (default parameters), which hold one row per group, not per trade."""
+    from cotrade.operators.fi import deduped_buys, with_fi_keys
+
+    us_keyed = with_us_keys(_us(spark, tables_dir), DEFAULTS["by"])
+    us_groups = coordinated_groups(group_stats(us_keyed.filter(F.col("_dir") == "buy"), ["issuer", "_gdate"]),
+                                   "US", DEFAULTS["abs_tol"], DEFAULTS["pct_tol"], DEFAULTS["min_buyers"])
+    fi_keys = ["issuer", "_gdate", "currency", "isin"]
+    fi_groups = coordinated_groups(group_stats(deduped_buys(with_fi_keys(_fi(spark, tables_dir))), fi_keys),
+                                   "FI", DEFAULTS["abs_tol"], DEFAULTS["pct_tol"], DEFAULTS["min_buyers"])
+    cols = ["issuer", "_gdate", "parties", "span_pct"]
+    both = us_groups.select(F.lit("US").alias("market"), *cols).unionByName(
+        fi_groups.select(F.lit("FI").alias("market"), *cols))
+    return both.groupBy("market", "issuer").agg(
+        F.count(F.lit(1)).alias("flagged_groups"),
+        F.count_distinct("_gdate").alias("flagged_days"),
+        F.max("parties").alias("max_parties"),
+        F.avg("span_pct").alias("mean_span_pct"),
+        F.min("_gdate").alias("first_flagged"),
+        F.max("_gdate").alias("last_flagged"),
+    )

@@ -91,3 +91,21 @@ def test_name_clusters_merge_variants(spark):
     out = {(r.market, r.name): (r.entity, r.variants) for r in rp.owner_name_clusters(us, fi).collect()}
     assert out[("US", "JOHN SMITH")][1] == 3 and out[("FI", "John  Smith")][0] == out[("US", "Smith John")][0]
     assert out[("US", "Acme Holdings LLC")][0] == out[("FI", "Acme Holdings")][0]
+
+
+def test_issuer_coordination_summary_matches_groups(spark, small_dir):
+    from cotrade.plans import fi_flagging, us_flagging
+
+    out = {(r.market, r.issuer): r for r in reports.issuer_coordination_summary(spark, small_dir).collect()}
+    us = us_flagging.us_coordinated_groups(spark, small_dir).collect()
+    fi = fi_flagging.fi_coordinated_groups(spark, small_dir).collect()
+    for market, groups in (("US", us), ("FI", fi)):
+        per = {}
+        for g in groups:
+            per.setdefault(g.issuer, []).append(g)
+        assert {k[1] for k in out if k[0] == market} == set(per)
+        for issuer, gs in per.items():
+            r = out[(market, issuer)]
+            assert r.flagged_groups == len(gs) and r.flagged_days == len({g.group_date for g in gs})
+            assert r.max_parties == max(g.parties for g in gs)
+            assert r.first_flagged == min(g.group_date for g in gs)
