@@ -62,11 +62,7 @@ def filing_pairs(view: DataFrame, days: int | None = 1, as_of=None) -> DataFrame
 def keep_filters(pairs: DataFrame, codes: str = "P,C", ten_pct_only: bool = True,
                  keep_otc: bool = False, drop_individuals: bool = True) -> DataFrame:
     """Listed ticker, ten-percent owner, not an individual, allowed code."""
-    kept = fl.filter_pair_tickers(pairs, keep_otc)
-    kept = fl.filter_ten_percent_owners(kept, ten_pct_only)
-    if drop_individuals:
-        kept = fl.drop_individual_pairs(kept)
-    return fl.filter_pair_codes(kept, parse_code_list(codes))
+    return pairs.filter(fl.keep_condition(parse_code_list(codes), ten_pct_only, keep_otc, drop_individuals))
 
 
 def ingest_us(view: DataFrame, days: int | None = 1, as_of=None, codes: str = "P,C",
@@ -76,17 +72,16 @@ def ingest_us(view: DataFrame, days: int | None = 1, as_of=None, codes: str = "P
     return fl.project_us_trades(keep_filters(pairs, codes, ten_pct_only, keep_otc, drop_individuals))
 
 
-def ingest_counts_of(view: DataFrame, days: int | None = None, as_of=None, **filters) -> DataFrame:
+def ingest_counts_of(view: DataFrame, days: int | None = None, as_of=None, codes: str = "P,C",
+                     ten_pct_only: bool = True, keep_otc: bool = False,
+                     drop_individuals: bool = True) -> DataFrame:
     """Parsed and kept transaction x owner rows per index day, plus a total row.
 
-    Every chosen index day appears, with zeros when it yielded nothing."""
-    pairs = filing_pairs(view, days, as_of)
-    kept = keep_filters(pairs, **filters).select("index_day", F.lit(1).alias("_kept"))
-    per_day = (
-        pairs.select("index_day", F.lit(0).alias("_kept")).unionByName(kept)
-        .groupBy("index_day")
-        .agg(F.count_if(F.col("_kept") == 0).alias("parsed"), F.count_if(F.col("_kept") == 1).alias("kept"))
-    )
+    One aggregation counts both (the keep rule is a boolean column); every chosen index
+    day appears, with zeros when it yielded nothing."""
+    kept = fl.keep_condition(parse_code_list(codes), ten_pct_only, keep_otc, drop_individuals)
+    per_day = filing_pairs(view, days, as_of).groupBy("index_day").agg(
+        F.count(F.lit(1)).alias("parsed"), F.count_if(kept).alias("kept"))
     day_list = chosen_filing_lines(view, days, as_of).select("index_day").distinct()
     full = day_list.join(per_day, "index_day", "left").select(
         F.col("index_day").alias("day"),

@@ -164,3 +164,11 @@ def test_pairs_keep_all_owners(spark):
     assert len(pairs) == 2 and {p.shares for p in pairs} == {"500"}
     kept = fl.filter_ten_percent_owners(fl.attribute_transactions(docs)).filter("fetch_id = 3").count()
     assert kept == 1
+
+
+def test_counts_agree_with_ingest(spark, small_dir):
+    from cotrade.plans import us_ingest as ui
+
+    total = [r for r in ui.ingest_counts(spark, small_dir).collect() if r.level == "total"][0]
+    assert total.kept == ui.ingest_us_filings(spark, small_dir).count()
+    assert total.parsed >= total.kept
