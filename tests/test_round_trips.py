@@ -123,7 +123,7 @@ def test_flag_us_cli_reads_columns_by_name(spark, small_dir):
 
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = tables.us_trades(spark, small_dir)
-    # the original tool's column order puts buyer first
+    # a file whose columns come in another order, buyer first
     order = ["buyer", "issuer", "ticker", "trade_date", "filing_date", "price", "price_min_from_note",
              "price_max_from_note", "shares", "transaction_code", "accession_url", "xml_url"]
     tables.write_trades_csv(src.select(*order), os.path.join(base, "in"))
