@@ -5,6 +5,7 @@ import re
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from cotrade.plans.us_flagging import flag_us, flag_us_directions, tolerance_sweep
 from cotrade.sources.tables import US_TRADE_COLUMNS
@@ -201,3 +202,49 @@ def test_index_manifest_days(spark):
     assert [r.day for r in rows] == [dt.date(2025, 3, 30) + dt.timedelta(days=i) for i in range(4)]
     assert rows[0].quarter == 1 and rows[-1].quarter == 2
     assert rows[-1].url.endswith("edgar/daily-index/2025/QTR2/form.20250402.idx")
+
+
+def test_direction_buy_flags_equal_buy_flagging(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/us_trades.parquet")
+    single = flag_us(df).filter(
+        F.upper(F.regexp_replace("transaction_code", r"(?U)^\s+|\s+$", "")).isin("P", "A", "C"))
+    both = flag_us_directions(df).filter(F.col("coord_buy_basis") != "")
+    a = single.select(*US_TRADE_COLUMNS, F.col("coordinated").alias("f"), F.col("coordinated_buyers").alias("n"))
+    b = both.select(*US_TRADE_COLUMNS, F.col("coordinated_buy").alias("f"), F.col("coordinated_buy_parties").alias("n"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_results_ignore_partitioning(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/us_trades.parquet")
+    one = flag_us(df.coalesce(1))
+    many = flag_us(df.repartition(7, "buyer"))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_random_groups_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # made-up trades over a few issuers, days, buyers, codes and prices
+    trade = st.tuples(
+        st.sampled_from(["Acme", "Beta", None]),
+        st.sampled_from(["2025-08-11", "2025-08-12", "2025-08-12-05:00", "bad"]),
+        st.sampled_from(["a", "A ", "b", "C llc", None]),
+        st.sampled_from(["P", "a", " c", "S", "M", None]),
+        st.sampled_from(["10", "10.01", "10.02", "10.5", "0", "nan", "", None, "9.99"]),
+    )
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(trade, min_size=1, max_size=25))
+    def check(trades):
+        rows = [(f"u{i}", b, iss, "T", "2025-08-10", day, p, None, None, "1", code, "x")
+                for i, (iss, day, b, code, p) in enumerate(trades)]
+        df = spark.createDataFrame(rows, SCHEMA)
+        want = brute_force([dict(zip(US_TRADE_COLUMNS, r)) for r in rows])
+        for r in flag_us(df).collect():
+            key = (r["issuer"], _date(r["filing_date"]))
+            assert r["coordinated"] == (key in want)
+            if key in want:
+                assert r["coordinated_buyers"] == want[key][0]
+
+    check()
