@@ -1,6 +1,6 @@
 """Command line: the ingest and flagging jobs as spark-submit entry points.
 
-    spark-submit --py-files cotrade.zip -m cotrade.cli ingest-us --tables DIR --out DIR [--days N]
+    spark-submit --py-files cotrade.zip cotrade/cli.py ingest-us --tables DIR --out DIR [--days N]
     python -m cotrade.cli flag-us --in TRADES_CSV_DIR --out DIR [--by publication|transaction]
     python -m cotrade.cli flag-fi --in TRADES_CSV_DIR --out DIR [--keep_history] [--no_prefer_revised]
     python -m cotrade.cli ingest-fi --tables DIR --out DIR [--days N] [--issuer PATTERN]
