@@ -135,3 +135,97 @@ def test_flag_us_cli_reads_columns_by_name(spark, small_dir):
     assert back.count() == direct.count()
     with pytest.raises(ValueError):
         write_flag_us(spark, os.path.join(base, "in"), os.path.join(base, "in"))
+
+
+def test_register_html_round_trip(spark, small_dir):
+    """Render every fi_trades row as a register table row (escaping &, < and >), group
+    them 25 to a page, extract with the page scanner and compare with the source cells."""
+    import re
+
+    from cotrade.sources.register import scan_html_register
+
+    cols = ["pub_date", "issuer", "pdmr", "position", "associated", "nature", "instrument",
+            "instrument_type", "isin", "tx_date", "volume", "unit", "price", "currency", "status", "details"]
+    heads = ["Publication date", "Issuer", "Person discharging managerial responsibilities", "Position",
+             "Closely associated", "Nature of transaction", "Instrument name", "Instrument type", "ISIN",
+             "Transaction date", "Volume", "Unit", "Price", "Currency", "Status", "Details"]
+    src = tables.fi_trades(spark, small_dir)
+
+    def esc(c):
+        c = F.coalesce(F.col(c), F.lit(""))
+        return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                         F.lit(">"), F.lit("&gt;"))
+
+    tr = F.concat(F.lit("<tr>"), *[F.concat(F.lit("<td>"), esc(c), F.lit("</td>")) for c in cols], F.lit("</tr>"))
+    rows = src.select((F.floor((F.col("line_no") - 1) / 25)).alias("page_no"), "line_no", tr.alias("tr"))
+    head = "<tr>" + "".join(f"<th>{h}</th>" for h in heads) + "</tr>"
+    pages = rows.groupBy("page_no").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "tr"))).alias("rs")).select(
+        F.col("page_no").cast("bigint").alias("page_no"),
+        F.concat(F.lit(f"<html><body><table><thead>{head}</thead><tbody>"),
+                 F.array_join(F.transform("rs", lambda r: r["tr"]), ""),
+                 F.lit("</tbody></table></body></html>")).alias("html"))
+    got = {(r.page_no, r.row_pos): r for r in scan_html_register(pages).collect()}
+
+    def expect(v):
+        if v is None:
+            return None
+        t = v.strip()
+        if t == "":
+            return None
+        return t.replace(",", "") if re.fullmatch(r"\d{1,3}(,\d{3})+(\.\d+)?", t) else t
+
+    source = sorted(src.collect(), key=lambda r: r.line_no)
+    assert len(got) == len(source)
+    positions = {}
+    for r in source:
+        page = (r.line_no - 1) // 25
+        positions[page] = positions.get(page, 0) + 1
+        out = got[(page, positions[page])]
+        for c in cols:
+            assert out[c] == expect(r[c]), (r.line_no, c, r[c], out[c])
+
+
+def test_ownership_xml_round_trip(spark, small_dir):
+    """Render every us_trades row as a landed ownership document (one owner, one
+    transaction, text escaped), parse it back and compare the pair with the source."""
+    from cotrade.operators.filings import attribute_transactions
+    from cotrade.sources.landing import landed_view
+    from cotrade.sources.ownership import ownership_docs
+
+    src = tables.us_trades(spark, small_dir).withColumn("fetch_id", F.monotonically_increasing_id())
+
+    def esc(c):
+        c = F.coalesce(F.col(c), F.lit(""))
+        return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                         F.lit(">"), F.lit("&gt;"))
+
+    xml = F.concat(
+        F.lit("<?xml version=\"1.0\"?><ownershipDocument><issuer><issuerName>"), esc("issuer"),
+        F.lit("</issuerName><issuerTradingSymbol>"), esc("ticker"), F.lit("</issuerTradingSymbol></issuer>"),
+        F.lit("<reportingOwner><reportingOwnerId><rptOwnerName>"), esc("buyer"),
+        F.lit("</rptOwnerName></reportingOwnerId><reportingOwnerRelationship><isTenPercentOwner>true"
+              "</isTenPercentOwner></reportingOwnerRelationship></reportingOwner>"),
+        F.lit("<nonDerivativeTable><nonDerivativeTransaction><transactionDate><value>"), esc("trade_date"),
+        F.lit("</value></transactionDate><transactionCoding><transactionCode>"), esc("transaction_code"),
+        F.lit("</transactionCode></transactionCoding><transactionAmounts><transactionShares><value>"), esc("shares"),
+        F.lit("</value></transactionShares><transactionPricePerShare><value>"), esc("price"),
+        F.lit("</value></transactionPricePerShare></transactionAmounts></nonDerivativeTransaction>"
+              "</nonDerivativeTable></ownershipDocument>"),
+    )
+    responses = src.select(
+        "fetch_id", F.concat(F.lit("https://x/"), F.col("fetch_id").cast("string"), F.lit("/form4.xml")).alias("url"),
+        F.current_timestamp().alias("fetched_at"), F.lit(200).alias("status"),
+        F.lit("application/xml").alias("content_type"), F.encode(xml, "UTF-8").alias("body"))
+    pairs = {r.fetch_id: r for r in attribute_transactions(ownership_docs(landed_view(responses))).collect()}
+    source = src.collect()
+    assert len(pairs) == len(source)
+
+    def text(v):
+        return (v or "").strip()
+
+    for r in source:
+        p = pairs[r.fetch_id]
+        assert (p.owner_name, p.code, p.tx_date, p.shares) == (
+            text(r.buyer), text(r.transaction_code), text(r.trade_date), text(r.shares))
+        assert p.price == (text(r.price) or None) and p.ten_pct and (p.tx_pos, p.owner_pos) == (1, 1)
