@@ -109,3 +109,11 @@ def test_issuer_coordination_summary_matches_groups(spark, small_dir):
             assert r.flagged_groups == len(gs) and r.flagged_days == len({g.group_date for g in gs})
             assert r.max_parties == max(g.parties for g in gs)
             assert r.first_flagged == min(g.group_date for g in gs)
+
+
+def test_name_key_folds_accents_and_legal_forms(spark):
+    df = spark.createDataFrame([("Åsa Öberg",), ("OBERG, ASA",), ("Nordström Holding AB (publ)",),
+                                ("NORDSTROM HOLDING",)], "n string")
+    keys = [r[0] for r in df.select(rp.name_key(df.n)).collect()]
+    assert keys[0] == keys[1] == "ASA OBERG"
+    assert keys[2] == keys[3] == "HOLDING NORDSTROM"
