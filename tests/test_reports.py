@@ -112,8 +112,8 @@ def test_issuer_coordination_summary_matches_groups(spark, small_dir):
 
 
 def test_name_key_folds_accents_and_legal_forms(spark):
-    df = spark.createDataFrame([("Åsa Öberg",), ("OBERG, ASA",), ("Nordström Holding AB (publ)",),
+    df = spark.createDataFrame([("Åke Öberg",), ("OBERG, AKE",), ("Nordström Holding AB (publ)",),
                                 ("NORDSTROM HOLDING",)], "n string")
     keys = [r[0] for r in df.select(rp.name_key(df.n)).collect()]
-    assert keys[0] == keys[1] == "ASA OBERG"
+    assert keys[0] == keys[1] == "AKE OBERG"
     assert keys[2] == keys[3] == "HOLDING NORDSTROM"
