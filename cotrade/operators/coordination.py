@@ -24,21 +24,48 @@ MEDIAN_FLOOR = 1e-9
 FLAG_COLUMNS = ["coordinated", "coordinated_buyers", "coord_span_abs", "coord_span_pct", "coord_basis"]
 
 
-def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+MEDIAN_ACCURACY = 20000
+
+
+def median_sketch(value: str | Column, accuracy: int = MEDIAN_ACCURACY) -> Column:
+    """Aggregate giving two values that bracket the middle ranks of a group (see
+    exact_median); it can share an aggregation with other group statistics."""
+    eps = 3.0 / accuracy
+    return F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy)
+
+
+def exact_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = MEDIAN_ACCURACY,
+                 sketches: DataFrame | None = None) -> DataFrame:
     """Exact median of `value` per group (mean of the two middle values for an even count),
-    without holding a group's values in one task's memory.
-
-    Rows are first reduced to (group, value, count), partially aggregated before the
-    shuffle, so a hot group's values spread over many tasks. A window over each group's
-    distinct values (a spillable sort) gives running counts, and the one or two distinct
-    values covering the middle ranks give the median."""
-    counted = rows.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns({
-        "_end": F.sum("_c").over(running),
-        "_n": F.sum("_c").over(by_group),
-    })
+    without ranking a large group's values in one task.
+
+    1. Rows are reduced to (group, value, count), partially aggregated before the shuffle.
+    2. A mergeable quantile sketch (rank error n / accuracy, bounded memory) brackets the
+       middle ranks of every group of at least `accuracy` rows between two values.
+    3. The values below the bracket are only counted; the values inside it (about
+       6 n / accuracy rows at most) are ranked with a window, offset by that count.
+    Smaller groups are ranked whole, which is at most `accuracy` values.
+
+    `sketches` may supply (keys, _n = non-null count, _b = median_sketch) computed by an
+    aggregation the caller runs anyway."""
+    vals = rows.filter(F.col(value).isNotNull())
+    counted = vals.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    if sketches is None:
+        sketches = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                           median_sketch(value, accuracy).alias("_b"))
+    bounds = sketches
+    big = F.col("_n") >= accuracy
+    bounds = bounds.select(*keys, "_n", F.when(big, F.col("_b")[0]).alias("_lo"),
+                           F.when(big, F.col("_b")[1]).alias("_hi"))
+    joined = counted.join(bounds, keys)
+    below = joined.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col(value) < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"))
+    inside = joined.filter(
+        (F.col("_lo").isNull() | (F.col(value) >= F.col("_lo")))
+        & (F.col("_hi").isNull() | (F.col(value) <= F.col("_hi")))
+    ).join(below, keys)
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_end", F.col("_below") + F.sum("_c").over(running))
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.ceil((F.col("_n") - 1) / 2)
     start = F.col("_end") - F.col("_c")
@@ -64,12 +91,14 @@ def group_stats(rows: DataFrame, keys: list[str], party: str = "_party", price:
         F.count(price).alias("priced"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
+        median_sketch(price).alias("_b"),
     ]
     if extra:
         aggs += [v.alias(k) for k, v in extra.items()]
     stats = kept.groupBy(*keys).agg(*aggs)
+    sketches = stats.select(*keys, F.col("priced").alias("_n"), "_b")
     return (
-        stats.join(exact_median(kept, keys, price), keys, "left")
+        stats.drop("_b").join(exact_median(kept, keys, price, sketches=sketches), keys, "left")
         .withColumn("span", F.col("max_price") - F.col("min_price"))
         .select(*keys, "parties", "rows", "priced", "min_price", "max_price", "median_price", "span",
                 *(extra or {}).keys())

@@ -173,16 +173,20 @@ def test_exact_median_against_python(spark):
     rows = []
     # one hot group with many repeated values, several small ones, odd and even counts
     rows += [("hot", float(rnd.randint(1, 40))) for _ in range(5001)]
+    rows += [("spread", rnd.uniform(0, 1000)) for _ in range(3000)]
     for g in range(30):
         rows += [(f"g{g}", round(rnd.uniform(1, 100), 2)) for _ in range(rnd.randint(1, 9))]
     rows += [("nulls", None), ("nulls", 2.0), ("nulls", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.median_price for r in exact_median(df, ["g"], "v").collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
             groups.setdefault(g, []).append(v)
-    assert got == pytest.approx({g: statistics.median(v) for g, v in groups.items()})
+    want = {g: statistics.median(v) for g, v in groups.items()}
+    # default accuracy ranks small groups whole; a low accuracy forces the sketch bracket
+    for accuracy in (20000, 50, 10):
+        got = {r.g: r.median_price for r in exact_median(df, ["g"], "v", accuracy).collect()}
+        assert got == pytest.approx(want), accuracy
 
 
 def test_legacy_aliases_copy_buy_columns(spark):
