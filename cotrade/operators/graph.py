@@ -1,13 +1,12 @@
-"""Clusters of insiders linked by buying together in flagged coordinated groups.
+"""Connected components of large graphs, and clusters of insiders who bought together.
 
-The party graph (an edge between two parties of one flagged group) is never built:
-parties and groups form a bipartite graph with one edge per membership, whose connected
-components are exactly those of the party graph. Components are found by min-label
-propagation: each group takes the smallest label of its parties, each party the smallest
-label of its groups and then the label of that label (pointer jumping, which shortens
-long chains in logarithmically many rounds), until no label changes. Every round is two joins and two hash
-aggregations on the membership table, and the label table is written to the shared work
-folder each round so that a lost executor never replays earlier rounds."""
+Components are found by contraction. In each round every node hooks onto the neighbour (or
+itself) that comes first in a random order, and the links between the nodes hooked onto
+form the next, smaller graph, until no link is left. The order is drawn anew each
+round, which keeps the expected number of rounds logarithmic, for long chains too. A hub
+never gathers its neighbours: its first neighbour is a minimum, aggregated before the
+shuffle. Each round is written to the shared work folder, so a lost executor repeats
+no earlier round."""
 
 from __future__ import annotations
 
@@ -17,26 +16,44 @@ from pyspark.sql import functions as F
 from cotrade.sources.tables import cut_lineage
 
 
-def connected_components(spark: SparkSession, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b) that has a link to another node;
+    component is one node of each connected component. Null ends are ignored."""
+    spark = links.sparkSession
+    names = [F.col(c).alias(n) for c, n in zip(links.columns, ("a", "b"))]
+    links = cut_lineage(links.select(*names).filter("a <> b").distinct(), spark, "components")
+    labels, turn = None, 0
+    while True:
+        turn += 1
+        ends = links.union(links.select("b", "a"))
+        first = F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("rank"), "b")).alias("first")
+        own = F.struct(F.xxhash64("a", F.lit(turn)).alias("rank"), F.col("a").alias("b"))
+        hooks = ends.groupBy("a").agg(first).select(F.col("a").alias("node"), F.least("first", own)["b"].alias("hook"))
+        hooks = cut_lineage(hooks, spark, "components")
+        if labels is None:
+            labels = hooks.select("node", F.col("hook").alias("component"))
+        else:
+            later = hooks.select(F.col("node").alias("component"), "hook")
+            labels = labels.join(later, "component", "left").select("node", F.coalesce("hook", "component").alias("component"))
+        left = hooks.select(F.col("node").alias("a"), F.col("hook").alias("hook_a"))
+        right = hooks.select(F.col("node").alias("b"), F.col("hook").alias("hook_b"))
+        smaller = links.join(left, "a").join(right, "b").select(F.col("hook_a").alias("a"), F.col("hook_b").alias("b"))
+        links = cut_lineage(smaller.filter("a <> b").distinct(), spark, "components")
+        if links.isEmpty():
+            return labels
+
+
+def connected_components(spark: SparkSession, memberships: DataFrame) -> DataFrame:
     """(party, component, size) for memberships (party, group_id); component is the
-    smallest party of the component in binary order."""
-    m = cut_lineage(memberships.select("party", "group_id").distinct(), spark, "components")
-    labels = m.select("party").distinct().withColumn("label", F.col("party"))
-    labels = cut_lineage(labels, spark, "components")
-    for _ in range(max_rounds):
-        group_label = m.join(labels, "party").groupBy("group_id").agg(F.min("label").alias("glabel"))
-        proposed = m.join(group_label, "group_id").groupBy("party").agg(F.min("glabel").alias("new_label"))
-        step = labels.join(proposed, "party", "left").select(
-            "party", "label", F.least("label", F.coalesce("new_label", "label")).alias("next"))
-        hop = step.select(F.col("party").alias("_via"), F.col("next").alias("_hop"))
-        step = step.join(hop, step["next"] == hop["_via"], "left").select(
-            "party", "label", F.least("next", F.coalesce("_hop", "next")).alias("next"))
-        step = cut_lineage(step, spark, "components")
-        changed = step.filter(F.col("next") != F.col("label")).limit(1).count()
-        labels = step.select("party", F.col("next").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("party", F.col("label").alias("component"), "size")
+    smallest party of the component in binary order.
+
+    Parties of one group are linked to the group's smallest party, not to each other, so
+    there are never more links than memberships."""
+    members = cut_lineage(memberships.select("party", "group_id").distinct(), spark, "components")
+    heads = members.groupBy("group_id").agg(F.min("party").alias("head"))
+    components = link_components(members.join(heads, "group_id").select("party", "head"))
+    parties = members.select("party").distinct()
+    labels = parties.join(components.withColumnRenamed("node", "party"), "party", "left")
+    labels = labels.withColumn("component", F.coalesce("component", "party"))
+    named = labels.groupBy("component").agg(F.min("party").alias("smallest"), F.count(F.lit(1)).alias("size"))
+    return labels.join(named, "component").select("party", F.col("smallest").alias("component"), "size")

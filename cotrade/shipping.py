@@ -1,13 +1,35 @@
-"""Python code that runs inside Spark's Python workers (Arrow-batched document parsing and
-payload decoding) is pickled by value, so executors run it without having this package
-installed; only pyarrow and pandas are needed there."""
+"""Ways to run this package's Python code on executors that don't have it installed: small
+functions are pickled by value, and modules that keep state are sent as an archive."""
 
 from __future__ import annotations
 
+import pathlib
 import sys
+import tempfile
+import zipfile
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+_sent: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package's source to the executors, once per application, so that their
+    Python workers can import it and keep state in its modules from task to task. Nothing to
+    do if the package was itself submitted as an archive."""
+    context, package = spark.sparkContext, pathlib.Path(__file__).parent
+    if context.applicationId in _sent or not package.is_dir():
+        return
+    folder = tempfile.TemporaryDirectory(prefix="cotrade-")
+    archive = f"{folder.name}/cotrade-source.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(archive)
+    _sent[context.applicationId] = folder
