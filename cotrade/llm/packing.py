@@ -129,7 +129,7 @@ def _windows(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Record
 
 
 def _packed_digests(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack(digests)
 

@@ -1,15 +1,24 @@
-"""Exact encoding of whole texts by a tokenizers file, with one library call per new word.
+"""Exact encoding of whole texts by a tokenizers file, with little work for repeated words.
 
 Both kinds of tokenizer used here treat a run of white space and the word after it as
 their largest unit, so a text may be cut before any white space that follows a word, and the
 ids of the parts put together are those of the whole. Words repeat, so each worker
-remembers the ids of words it has met; all new words of a batch are encoded in one call."""
+remembers what it found for words it has met; the new words of a batch are encoded in one call.
+
+Most new words are letters and perhaps marks after them, which no tokenizer of these kinds
+joins with the letters. The letters alone pass through normalisation and splitting
+unchanged, so they go straight to the model."""
 
 from __future__ import annotations
 
+import base64
+import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 
 import numpy as np
 
@@ -18,9 +27,12 @@ WHITE = "\t-\r \x85\xa0  -     　"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 SAFE_CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 
-#: Characters in one part of a long text, and in the words that a worker remembers.
+#: Latin letters, after one space or none, and marks that end a word.
+LETTERS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|#*$%&]*)")
+
+#: Characters in one part of a long text, and words that a worker remembers.
 PART_CHARS = 1 << 20
-MEMORY_CHARS = 6_000_000
+REMEMBERED = 1_000_000
 
 
 def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -41,62 +53,100 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.ids: dict[str, bytes] = {}
-        self.lengths: dict[str, int] = {}
-        self.chars = 0
-
-    def _learn(self, words: list[str], known: dict) -> None:
-        new = list(set(words).difference(known))
-        if not new:
-            return
-        size = sum(map(len, new))
-        if self.chars + size > MEMORY_CHARS and known:
-            # start afresh, but with every word that this part needs
+        parts = json.loads(definition)
+        parts["normalizer"] = None
+        self.model = Tokenizer.from_str(json.dumps(parts))
+        self.model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        # white space and capitals matter to some tokenizers only
+        self.spaced = self._full([" a"]) != self._full(["a"])
+        self.cased = self._full(["A"]) != self._full(["a"])
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        self.counts: dict[str, int] = {}
+
+    def _full(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _words(self, text: str) -> list[str]:
+        """Parts that can be encoded apart."""
+        return WORD.findall(text) if self.spaced else text.replace("\n", " ").split(" ")
+
+    def _learn(self, new: list[str]) -> list[bytes]:
+        """The ids of new words."""
+        split = list(map(LETTERS.fullmatch, new if self.cased else map(str.lower, new)))
+        stems = {m[1] for m in split if m}.difference(self.stems)
+        if len(self.stems) + len(stems) > REMEMBERED:
+            self.stems.clear()
+            stems = {m[1] for m in split if m}
+        stems = list(stems)
+        found = self.model.encode_batch_fast(stems, add_special_tokens=False)
+        self.stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(stems, found))
+        others = list({m[2] if m else w for m, w in zip(split, new)})
+        rest = dict(zip(others, self._full(others)))
+        return [self.stems[m[1]] + rest[m[2]] if m else rest[w] for m, w in zip(split, new)]
+
+    def _values(self, words: list[str], known: dict, value: Callable[[bytes], object]) -> list:
+        """What is known of each word, after learning the new ones."""
+        if len(known) > REMEMBERED:
             known.clear()
-            new = list(set(words))
-            self.chars, size = 0, sum(map(len, new))
-        self.chars += size
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        if known is self.lengths:
-            known.update(zip(new, map(len, found)))
-        else:
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        found = list(map(known.get, words))
+        gaps = [i for i, v in enumerate(found) if v is None]
+        if gaps:
+            new = list({words[i] for i in gaps})
+            known.update(zip(new, map(value, self._learn(new))))
+            for i in gaps:
+                found[i] = known[words[i]]
+        return found
+
+    def _apply(self, texts: list[str | None], known: dict, value: Callable, total: Callable) -> list:
+        """`total` over the values of each text's words; long texts are taken part by part."""
+        split = [self._words(t) if t and len(t) <= PART_CHARS else [] for t in texts]
+        found = iter(self._values([w for words in split for w in words], known, value))
+        result = [total(islice(found, len(words))) for words in split]
+        for i, text in enumerate(texts):
+            if text and len(text) > PART_CHARS:
+                result[i] = total([total(self._values(self._words(part), known, value)) for part in safe_parts(text)])
+        return result
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        return [b"".join(found) for found in self._apply(texts, self.ids)]
+        return self._apply(texts, self.words, bytes, b"".join)
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Each text's number of ids."""
-        return [sum(found) for found in self._apply(texts, self.lengths)]
+        return self._apply(texts, self.counts, lambda ids: len(ids) // 4, sum)
 
-    def _apply(self, texts: list[str | None], known: dict) -> Iterator[list]:
-        """The remembered values of each text's words, in order."""
-        split = [WORD.findall(t) if t and len(t) <= PART_CHARS else [] for t in texts]
-        self._learn([w for words in split for w in words], known)
-        for i, text in enumerate(texts):
-            if text and len(text) > PART_CHARS:
-                found = []
-                for part in safe_parts(text):
-                    words = WORD.findall(part)
-                    self._learn(words, known)
-                    found.extend(map(known.__getitem__, words))
-                # the words of the texts that follow may have been forgotten meanwhile
-                self._learn([w for words in split[i + 1 :] for w in words], known)
-                yield found
-            else:
-                yield list(map(known.__getitem__, split[i]))
+
+class RankEncoder:
+    """Ids of texts under a byte-level vocabulary given as ranks (a .tiktoken file's text).
+
+    Words are split as the vocabulary's training did. The end mark's string inside a text is
+    that token, whose id follows the last rank."""
+
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        ids = partial(self.encoding.encode_to_numpy, allowed_special="all")
+        return [b"".join(ids(part).astype("<u4").tobytes() for part in safe_parts(t)) if t else b"" for t in texts]
 
 
-_encoders: dict[int, WordEncoder] = {}
+_encoders: dict[int, WordEncoder | RankEncoder] = {}
 
 
-def shared_encoder(definition: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer, kept from task to task."""
+def shared_encoder(definition: str) -> WordEncoder | RankEncoder:
+    """This worker's encoder for a tokenizer file's text, kept from task to task."""
     key = hash(definition)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(definition)
+        _encoders[key] = (WordEncoder if definition.startswith("{") else RankEncoder)(definition)
     return _encoders[key]
