@@ -198,7 +198,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # one row per shard
     earlier = W.orderBy("shard").rowsBetween(W.unboundedPreceding, -1)
     shards = manifest.withColumn("before", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)))
-    return map_batches(shards.repartition("shard"), read, "key long, start long, n_tokens long, ids binary")
+    # a task for each shard, however small the manifest is
+    return map_batches(shards.repartition(max(1, manifest.count())), read, "key long, start long, n_tokens long, ids binary")
 
 
 def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ unchanged, so they go straight to the model."""
 from __future__ import annotations
 
 import base64
+import gc
 import json
 import os
 import re
@@ -103,12 +104,15 @@ class WordEncoder:
 
     def _apply(self, texts: list[str | None], known: dict, value: Callable, total: Callable) -> list:
         """`total` over the values of each text's words; long texts are taken part by part."""
+        # millions of small objects come and go here, none in a cycle
+        gc.disable()
         split = [self._words(t) if t and len(t) <= PART_CHARS else [] for t in texts]
         found = iter(self._values([w for words in split for w in words], known, value))
         result = [total(islice(found, len(words))) for words in split]
         for i, text in enumerate(texts):
             if text and len(text) > PART_CHARS:
                 result[i] = total([total(self._values(self._words(part), known, value)) for part in safe_parts(text)])
+        gc.enable()
         return result
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
