@@ -83,12 +83,13 @@ def main(argv: list[str] | None = None) -> None:
                                          ten_pct_only=not a.no_tenpct_filter, keep_otc=a.keep_otc)
         tables.write_trades_csv(df, a.out)
     elif a.cmd == "ingest-fi":
-        fi_ingest.write_fi_trades(fi_ingest.ingest_fi_register(spark, a.tables, a.days, a.issuer), a.out)
+        fi_ingest.ingest_fi_register(spark, a.tables, a.days, a.issuer, output_path=a.out)
     else:
         fn = next((getattr(m, a.name) for m in JOB_MODULES if hasattr(m, a.name)), None)
         if fn is None:
             raise SystemExit(f"unknown job {a.name}")
         fn(spark, a.tables).write.mode("overwrite").parquet(a.out)
+    tables.remove_work(spark)
 
 
 if __name__ == "__main__":

@@ -7,43 +7,32 @@ from pyspark.sql import functions as F
 
 from cotrade.functions.text import col_
 
-# A number as written in filings: 1-3 digits, optional ',ddd' groups, optional decimals.
-NUMBER = r"([0-9]{1,3}(?:,[0-9]{3})*(?:\.[0-9]+)?)"
-# Rules tried in order; the first that matches anywhere in the text wins.
-RANGE_RULE = r"(?iU)from\s*\$?\s*" + NUMBER + r"\s*to\s*\$?\s*" + NUMBER
-AVERAGE_RULE = r"(?iU)weighted average (?:price|purchase price)\s*of\s*\$?\s*" + NUMBER
-FIRST_RULE = r"(?U)\$?\s*" + NUMBER
+# A number as written in filings: up to three digits, groups of three after commas, decimals.
+AMOUNT = r"\d{1,3}(?:,\d{3})*(?:\.\d+)?"
+# Where each rule finds its numbers, in order of preference; spaces and '$' may come before one.
+RULES = {
+    "range": f"from[ $]*{AMOUNT} *to[ $]*{AMOUNT}",
+    "average": f"weighted average (purchase )?price of[ $]*{AMOUNT}",
+    "first": AMOUNT,
+}
 
 NOTE_PRICE_TYPE = "struct<price:double,price_min:double,price_max:double,rule:string>"
 
 
-def _num(text: Column, pattern: str, group: int) -> Column:
-    return F.replace(F.regexp_extract(text, pattern, group), F.lit(","), F.lit("")).cast("double")
-
-
 def note_price(text: str | Column) -> Column:
     """Struct(price, price_min, price_max, rule) read from a note text.
 
     'range' gives min, max and their mean; 'average' and 'first' give the price only.
     No-break spaces count as spaces. No match (or null text) gives all nulls."""
-    t = F.translate(col_(text), "\u00a0", " ")
-    lo, hi = _num(t, RANGE_RULE, 1), _num(t, RANGE_RULE, 2)
-    null = F.lit(None).cast("double")
-    return (
-        F.when(
-            t.rlike(RANGE_RULE),
-            F.struct(((lo + hi) / 2.0).alias("price"), lo.alias("price_min"),
-                     hi.alias("price_max"), F.lit("range").alias("rule")),
-        )
-        .when(
-            t.rlike(AVERAGE_RULE),
-            F.struct(_num(t, AVERAGE_RULE, 1).alias("price"), null.alias("price_min"),
-                     null.alias("price_max"), F.lit("average").alias("rule")),
-        )
-        .when(
-            t.rlike(FIRST_RULE),
-            F.struct(_num(t, FIRST_RULE, 1).alias("price"), null.alias("price_min"),
-                     null.alias("price_max"), F.lit("first").alias("rule")),
-        )
-        .otherwise(F.lit(None).cast(NOTE_PRICE_TYPE))
-    )
+    t = F.regexp_replace(F.translate(col_(text), "\u00a0", " "), r"\s+", " ")
+    found = F.lit(None).cast(NOTE_PRICE_TYPE)
+    for rule, pattern in reversed(RULES.items()):
+        # the numbers of the one place that matches
+        place = F.regexp_substr(t, F.lit("(?i)" + pattern))
+        numbers = F.transform(F.regexp_extract_all(place, F.lit(AMOUNT), 0), lambda n: F.replace(n, F.lit(","), F.lit("")).cast("double"))
+        low, high = (F.get(numbers, F.lit(i)) for i in (0, 1))
+        price = (low + high) / 2.0 if rule == "range" else low
+        ends = (low, high) if rule == "range" else (F.lit(None).cast("double"),) * 2
+        found = F.when(place.isNotNull(), F.struct(
+            price.alias("price"), ends[0].alias("price_min"), ends[1].alias("price_max"), F.lit(rule).alias("rule"))).otherwise(found)
+    return found

@@ -84,7 +84,8 @@ def html_unescape(c: str | Column) -> Column:
     return F.when(
         F.instr(c, "&") > 0,
         F.reflect(
-            F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), c
+            F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"),
+            F.replace(c, F.lit("&apos;"), F.lit("&#39;")),
         ),
     ).otherwise(c)
 

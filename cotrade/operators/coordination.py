@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cotrade.sources.tables import cut_lineage
+
 MEDIAN_FLOOR = 1e-9
 FLAG_COLUMNS = ["coordinated", "coordinated_buyers", "coord_span_abs", "coord_span_pct", "coord_basis"]
 
@@ -41,10 +43,9 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = M
 
     1. Rows are reduced to (group, value, count), partially aggregated before the shuffle.
     2. A mergeable quantile sketch (rank error n / accuracy, bounded memory) brackets the
-       middle ranks of every group of at least `accuracy` rows between two values.
+       middle ranks of every group between two values.
     3. The values below the bracket are only counted; the values inside it (about
        6 n / accuracy rows at most) are ranked with a window, offset by that count.
-    Smaller groups are ranked whole, which is at most `accuracy` values.
 
     `sketches` may supply (keys, _n = non-null count, _b = median_sketch) computed by an
     aggregation the caller runs anyway."""
@@ -54,16 +55,11 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = M
         sketches = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                            median_sketch(value, accuracy).alias("_b"))
     bounds = sketches
-    big = F.col("_n") >= accuracy
-    bounds = bounds.select(*keys, "_n", F.when(big, F.col("_b")[0]).alias("_lo"),
-                           F.when(big, F.col("_b")[1]).alias("_hi"))
+    bounds = bounds.select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     joined = counted.join(bounds, keys)
     below = joined.groupBy(*keys).agg(
         F.coalesce(F.sum(F.when(F.col(value) < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"))
-    inside = joined.filter(
-        (F.col("_lo").isNull() | (F.col(value) >= F.col("_lo")))
-        & (F.col("_hi").isNull() | (F.col(value) <= F.col("_hi")))
-    ).join(below, keys)
+    inside = joined.filter(F.col(value).between(F.col("_lo"), F.col("_hi"))).join(below, keys)
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("_end", F.col("_below") + F.sum("_c").over(running))
     lo = F.floor((F.col("_n") - 1) / 2)
@@ -74,35 +70,41 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = M
 
 
 def group_stats(rows: DataFrame, keys: list[str], party: str = "_party", price: str = "_price",
-                extra: dict[str, Column] | None = None) -> DataFrame:
+                wanted: Column | None = None) -> DataFrame:
     """parties, rows, priced, min_price, max_price, median_price and span per group.
 
-    Rows with a null key are left out (they can never be flagged). Counts, distinct
-    parties, min and max are one hash aggregation; the median comes from exact_median and
-    is joined on the group key (both sides have one row per group)."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    kept = rows.filter(cond)
-    aggs = [
-        F.count_distinct(party).alias("parties"),
+    Rows with a null key are left out (they can never be flagged). The few columns needed
+    are written once and read for the counts and for the median. `wanted`, a condition on the
+    other statistics, keeps only some groups, and medians are worked out for those alone."""
+    kept = rows.select(*keys, F.col(party).alias("_party"), F.col(price).alias("_price")).dropna(subset=keys)
+    kept = cut_lineage(kept, rows.sparkSession, "group_rows")
+    stats = kept.groupBy(*keys).agg(
+        F.count_distinct("_party").alias("parties"),
         F.count(F.lit(1)).alias("rows"),
-        F.count(price).alias("priced"),
-        F.min(price).alias("min_price"),
-        F.max(price).alias("max_price"),
-        median_sketch(price).alias("_b"),
-    ]
-    if extra:
-        aggs += [v.alias(k) for k, v in extra.items()]
-    stats = kept.groupBy(*keys).agg(*aggs)
-    sketches = stats.select(*keys, F.col("priced").alias("_n"), "_b")
-    return (
-        stats.drop("_b").join(exact_median(kept, keys, price, sketches=sketches), keys, "left")
-        .withColumn("span", F.col("max_price") - F.col("min_price"))
-        .select(*keys, "parties", "rows", "priced", "min_price", "max_price", "median_price", "span",
-                *(extra or {}).keys())
-    )
+        F.count("_price").alias("priced"),
+        F.min("_price").alias("min_price"),
+        F.max("_price").alias("max_price"),
+    ).withColumn("span", F.col("max_price") - F.col("min_price"))
+    if wanted is not None:
+        stats = cut_lineage(stats.filter(wanted), rows.sparkSession, "group_candidates")
+        kept = kept.join(stats.select(*keys), keys, "left_semi")
+    return stats.join(exact_median(kept, keys, "_price"), keys, "left").select(
+        *keys, "parties", "rows", "priced", "min_price", "max_price", "median_price", "span")
+
+
+def can_pass(abs_tol: float, pct_tol: float, min_buyers: int) -> Column:
+    """Whether a group may pass the test whatever its median, which is never larger in size
+    than its largest price."""
+    largest = F.greatest(F.abs("min_price"), F.abs("max_price"), F.lit(MEDIAN_FLOOR))
+    near = F.col("span") <= F.greatest(F.lit(abs_tol), F.lit(pct_tol) * largest)
+    return (F.col("parties") >= min_buyers) & (F.col("priced") >= min_buyers) & near
+
+
+def flagged_groups(rows: DataFrame, keys: list[str], market: str, abs_tol: float, pct_tol: float,
+                   min_buyers: int) -> DataFrame:
+    """The groups of these rows that pass the test."""
+    stats = group_stats(rows, keys, wanted=can_pass(abs_tol, pct_tol, min_buyers))
+    return coordinated_groups(stats, market, abs_tol, pct_tol, min_buyers)
 
 
 def by_abs(abs_tol: float) -> Column:

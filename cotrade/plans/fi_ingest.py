@@ -99,7 +99,7 @@ def ingest_and_flag_fi(spark: SparkSession, tables_dir: str, days: int | None =
     else:
         trades = ingest_fi(pages, days)
     # The page position identifies a register row; it orders revision ties.
-    trades = trades.withColumn("line_no", F.col("page_no") * 1_000_000 + F.col("row_pos")).drop("page_no", "row_pos")
+    trades = trades.withColumn("line_no", F.shiftleft("page_no", 32) + F.col("row_pos")).drop("page_no", "row_pos")
     return flag_fi(trades, **params)
 
 

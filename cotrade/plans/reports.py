@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cotrade.functions.text import leading_iso_date, register_date
 from cotrade.operators import reports as rp
-from cotrade.operators.coordination import group_stats, coordinated_groups
+from cotrade.operators.coordination import flagged_groups
 from cotrade.operators.graph import connected_components
 from cotrade.operators.us import with_us_keys
 from cotrade.plans.fi_flagging import flag_fi
@@ -93,8 +93,8 @@ def coordination_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of US insiders linked, transitively, by buying in the same flagged group."""
     keyed = with_us_keys(_us(spark, tables_dir), DEFAULTS["by"])
     buys = keyed.filter(F.col("_dir") == "buy")
-    flagged = coordinated_groups(group_stats(buys, ["issuer", "_gdate"]), "US", DEFAULTS["abs_tol"],
-                                 DEFAULTS["pct_tol"], DEFAULTS["min_buyers"]).select("issuer", "_gdate")
+    flagged = flagged_groups(buys, ["issuer", "_gdate"], "US", DEFAULTS["abs_tol"],
+                             DEFAULTS["pct_tol"], DEFAULTS["min_buyers"]).select("issuer", "_gdate")
     members = buys.join(flagged, ["issuer", "_gdate"], "left_semi").select(
         F.col("_party").alias("party"), F.struct("issuer", "_gdate").alias("group_id"))
     return connected_components(spark, members)
@@ -108,11 +108,11 @@ def issuer_coordination_summary(spark: SparkSession, tables_dir: str) -> DataFra
     from cotrade.operators.fi import deduped_buys, with_fi_keys
 
     us_keyed = with_us_keys(_us(spark, tables_dir), DEFAULTS["by"])
-    us_groups = coordinated_groups(group_stats(us_keyed.filter(F.col("_dir") == "buy"), ["issuer", "_gdate"]),
-                                   "US", DEFAULTS["abs_tol"], DEFAULTS["pct_tol"], DEFAULTS["min_buyers"])
+    us_groups = flagged_groups(us_keyed.filter(F.col("_dir") == "buy"), ["issuer", "_gdate"],
+                               "US", DEFAULTS["abs_tol"], DEFAULTS["pct_tol"], DEFAULTS["min_buyers"])
     fi_keys = ["issuer", "_gdate", "currency", "isin"]
-    fi_groups = coordinated_groups(group_stats(deduped_buys(with_fi_keys(_fi(spark, tables_dir))), fi_keys),
-                                   "FI", DEFAULTS["abs_tol"], DEFAULTS["pct_tol"], DEFAULTS["min_buyers"])
+    fi_groups = flagged_groups(deduped_buys(with_fi_keys(_fi(spark, tables_dir))), fi_keys,
+                               "FI", DEFAULTS["abs_tol"], DEFAULTS["pct_tol"], DEFAULTS["min_buyers"])
     cols = ["issuer", "_gdate", "parties", "span_pct"]
     both = us_groups.select(F.lit("US").alias("market"), *cols).unionByName(
         fi_groups.select(F.lit("FI").alias("market"), *cols))

@@ -34,18 +34,34 @@ def landed(spark: SparkSession, tables_dir: str, materialize: bool = True,
     return tables.cut_lineage(view, spark, "landed") if materialize else view
 
 
+def latest_listings(lines: DataFrame, view: DataFrame) -> DataFrame:
+    """Of the lines that several fetches of one daily index give for a filing, those of the
+    latest fetch; a filing that one fetch lists twice stays listed twice."""
+    fetches = view.filter(F.col("kind") == "index").select("fetch_id", F.struct("fetched_at", "fetch_id").alias("_at"))
+    lines = lines.join(fetches, "fetch_id")
+    latest = lines.groupBy("index_day", "txt_path").agg(F.max("_at")["fetch_id"].alias("fetch_id"))
+    return lines.drop("_at").join(latest, ["index_day", "txt_path", "fetch_id"], "left_semi")
+
+
+def chosen_days(view: DataFrame, days: int | None = None, as_of=None) -> DataFrame:
+    """index_day: the latest `days` days with an index, or all of them."""
+    decoded = ix.decode_index_payloads(view)
+    if days is None:
+        return ix.available_index_days(decoded).select(F.col("day").alias("index_day"))
+    if as_of is None:
+        as_of = ix.available_index_days(decoded).select(F.max("day")).scalar()
+    return ix.latest_index_days(decoded, as_of, days).select(F.col("day").alias("index_day"))
+
+
 def chosen_filing_lines(view: DataFrame, days: int | None = 1, as_of=None) -> DataFrame:
     """Filing lines of the latest `days` available index days ending on as_of (default:
     the latest landed index day); days=None keeps every landed index day."""
     decoded = ix.decode_index_payloads(view)
-    lines = ix.scan_filing_index(decoded)
+    lines = latest_listings(ix.scan_filing_index(decoded), view)
     if days is None:
         return lines
-    if as_of is None:
-        as_of = ix.available_index_days(decoded).select(F.max("day")).scalar()
-    latest = ix.latest_index_days(decoded, as_of, days)
     # At most `days` rows by construction, so broadcasting it is safe.
-    return lines.join(F.broadcast(latest.select(F.col("day").alias("index_day"))), "index_day", "left_semi")
+    return lines.join(F.broadcast(chosen_days(view, days, as_of)), "index_day", "left_semi")
 
 
 def filing_pairs(view: DataFrame, days: int | None = 1, as_of=None) -> DataFrame:
@@ -82,8 +98,7 @@ def ingest_counts_of(view: DataFrame, days: int | None = None, as_of=None, codes
     kept = fl.keep_condition(parse_code_list(codes), ten_pct_only, keep_otc, drop_individuals)
     per_day = filing_pairs(view, days, as_of).groupBy("index_day").agg(
         F.count(F.lit(1)).alias("parsed"), F.count_if(kept).alias("kept"))
-    day_list = chosen_filing_lines(view, days, as_of).select("index_day").distinct()
-    full = day_list.join(per_day, "index_day", "left").select(
+    full = chosen_days(view, days, as_of).join(per_day, "index_day", "left").select(
         F.col("index_day").alias("day"),
         F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
         F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"))
@@ -120,7 +135,7 @@ def ingest_us_filings(spark: SparkSession, tables_dir: str, days: int | None = N
 
 def ingest_and_flag_us(spark: SparkSession, tables_dir: str, days: int | None = None, **params) -> DataFrame:
     """Ingest, then coordinated-buy flags on every trade row."""
-    trades = ingest_us(landed(spark, tables_dir), days)
+    trades = tables.cut_lineage(ingest_us(landed(spark, tables_dir), days), spark, "us_trades")
     return flag_us(trades, **{**FLAG_DEFAULTS, **params})
 
 

@@ -18,12 +18,11 @@ ARCHIVE_BASE = "https://filings.example.gov/Archives/"
 
 ship_by_value(__name__)
 INDEX_URL_DAY = r"form\.(\d{8})\.idx$"
-# One index line of a Form 4 filing: form type '4' or '4/<suffix>', company name, CIK of
-# 7-10 digits, filing date yyyyMMdd and the filing's .txt path, separated by 2+ spaces.
-FORM4_LINE = (
-    r"(?U)^(4(?:/\w+)?)\s{2,}(.+?)\s{2,}(\d{7,10})\s{2,}(\d{8})\s{2,}"
-    r"(edgar/data/\d+/\d{10}-\d{2}-\d{6}\.txt)\s*$"
-)
+# What the fields of a Form 4 line look like; two or more spaces stand between fields.
+FORM4_TYPE = r"^4(/\w+)?$"
+CIK = r"^\d{7,10}$"
+FILED = r"^\d{8}$"
+FILING_PATH = r"^edgar/data/\d+/\d{10}-\d{2}-\d{6}\.txt$"
 
 
 def _gunzip_one(b):
@@ -69,19 +68,25 @@ def decode_index_payloads(view: DataFrame) -> DataFrame:
 
 
 def scan_filing_index(decoded: DataFrame) -> DataFrame:
-    """Form 4 filing references, one per matching index line (repeats kept)."""
+    """Form 4 filing references, one per matching index line (repeats kept).
+
+    The first field is the form type, the last three are CIK, filing date and path, and
+    whatever lies between them is the company name."""
     lines = decoded.select("fetch_id", "day", F.explode(F.split("text", "\n")).alias("line"))
+    fields = lines.select("fetch_id", "day", F.split(F.regexp_replace("line", r"\s+$", ""), " {2,}").alias("f"))
 
-    def m(group: int):
-        return F.regexp_extract("line", FORM4_LINE, group)
+    def last(k: int):
+        return F.get("f", F.size("f") - k)
 
-    return lines.filter(F.col("line").rlike(FORM4_LINE)).select(
+    wanted = fields.filter((F.size("f") >= 5) & F.get("f", F.lit(0)).rlike(FORM4_TYPE) & last(3).rlike(CIK)
+                           & last(2).rlike(FILED) & last(1).rlike(FILING_PATH))
+    return wanted.select(
         "fetch_id",
-        m(3).alias("cik"),
-        strip_ws(m(2)).alias("company_name"),
-        m(1).alias("form_type"),
-        F.try_to_date(m(4), "yyyyMMdd").alias("date_filed"),
-        m(5).alias("txt_path"),
+        last(3).alias("cik"),
+        strip_ws(F.array_join(F.slice("f", F.lit(2), F.size("f") - 4), "  ")).alias("company_name"),
+        F.get("f", F.lit(0)).alias("form_type"),
+        F.try_to_date(last(2), "yyyyMMdd").alias("date_filed"),
+        last(1).alias("txt_path"),
         F.col("day").alias("index_day"),
     )
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cotrade.shipping import ship_by_value
 from cotrade.sources.edgar_index import gunzip_if_compressed
-from cotrade.sources.tables import spread
 from cotrade.sources.ownership import DOC_FIELDS_ARROW, DOC_FIELDS_DDL, OWNERSHIP_MARKER, parse_ownership_xml
 
 ship_by_value(__name__)
@@ -63,9 +62,9 @@ def landed_view(responses: DataFrame, kinds: tuple[str, ...] | None = None, pars
     kind = response_kind(F.col("url"))
     if kinds is not None:
         r = r.filter(kind.isin(*kinds))
-    r = spread(r)
     ok = F.col("status") == 200
-    text = F.decode("body", "UTF-8")
+    # every byte is a Latin-1 character, so bad encodings are searched like any other body
+    text = F.decode("body", "ISO-8859-1")
     accepted = (
         (kind == "document") & ok
         & F.coalesce(F.lower(F.col("content_type")).contains("xml"), F.lit(False))

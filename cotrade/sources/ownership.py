@@ -63,10 +63,11 @@ def _first_text(root, path: str) -> str | None:
 
 
 def parse_ownership_xml(body: bytes) -> dict:
-    """One ownership document to a nested record; malformed XML gives corrupt = True."""
+    """One ownership document to a nested record; malformed XML, or text in an
+    unknown or broken encoding, gives corrupt = True."""
     try:
         root = ET.fromstring(body)
-    except ET.ParseError:
+    except (ET.ParseError, LookupError, ValueError):
         return {"corrupt": True}
     owners = []
     for pos, o in enumerate(root.iter("reportingOwner"), start=1):

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotrade.functions.text import html_cell_text, html_unescape, strip_ws
-from cotrade.sources.tables import spread
 
 TABLE_RE = r"(?is)<table\b[^>]*>(.*?)</table>"
 ROW_RE = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -70,19 +69,18 @@ def _clean_number(c: Column) -> Column:
 def scan_html_register(pages: DataFrame) -> DataFrame:
     """One row per body row of each page's register table: page_no, row_pos (from 1) and
     the 17 register columns as cleaned text (absent headers give null)."""
-    t = spread(pages.select("page_no", "html"))
-    t = t.select("page_no", register_table(F.col("html")).alias("_t")).filter(F.col("_t").isNotNull())
+    t = pages.select("page_no", register_table(F.col("html")).alias("_t")).filter(F.col("_t").isNotNull())
     t = t.select("page_no", F.transform(_first_row_headers(F.col("_t")), lambda h: F.lower(h)).alias("_h"),
                  F.filter(F.regexp_extract_all("_t", F.lit(ROW_RE), 1), lambda r: r.rlike(r"(?i)<td\b")).alias("_rows"))
     keys = F.transform("_h", lambda h: F.element_at(
         F.create_map(*[F.lit(x) for kv in REGISTER_HEADERS.items() for x in kv]), h))
     rows = t.select("page_no", keys.alias("_k"), F.posexplode("_rows").alias("_pos", "_row"))
     rows = rows.select("page_no", (F.col("_pos") + 1).cast("int").alias("row_pos"), "_k",
-                       _cells(F.col("_row"), TD_RE).alias("_c"))
+                       F.transform(_cells(F.col("_row"), TD_RE), _clean_number).alias("_c"))
 
     def cell(name: str) -> Column:
         i = F.array_position("_k", F.lit(name)).cast("int")
-        return F.when(i > 0, _clean_number(F.try_element_at("_c", i)))
+        return F.when(i > 0, F.try_element_at("_c", i))
 
     return rows.select("page_no", "row_pos", *[cell(c).alias(c) for c in SCAN_COLUMNS])
 

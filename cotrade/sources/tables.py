@@ -56,8 +56,15 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared work directory, unique to this call."""
-    return f"{work_dir(spark)}/{label}/{uuid.uuid4().hex}"
+    """A fresh folder under the shared work directory, unique to this call. All folders of an
+    application lie in one, so they can be removed together."""
+    return f"{work_dir(spark)}/{spark.sparkContext.applicationId}/{label}/{uuid.uuid4().hex}"
+
+
+def remove_work(spark: SparkSession) -> None:
+    """Remove the work folders that this application made; results read from them are gone."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/{spark.sparkContext.applicationId}")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
@@ -70,26 +77,19 @@ def cut_lineage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy parsing when the source yields fewer
-    splits than the cluster has cores (a small table in one file); large sources already
-    have enough splits and pass unchanged."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
+def _place(spark: SparkSession, path: str) -> str:
+    """A path as its file system names it, with the scheme and without . or .. or a last slash."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toUri().normalize().toString().rstrip("/")
 
-def same_path(a: str, b: str) -> bool:
-    return a.rstrip("/") == b.rstrip("/")
 
-
-def guard_output(output_path: str, *input_paths: str) -> None:
-    """Refuse to write a job's result over one of its inputs."""
+def guard_output(spark: SparkSession, output_path: str, *input_paths: str) -> None:
+    """Refuse to write a job's result over one of its inputs, into it or around it."""
+    out = _place(spark, output_path) + "/"
     for p in input_paths:
-        if p and same_path(output_path, p):
+        source = _place(spark, p) + "/"
+        if out.startswith(source) or source.startswith(out):
             raise ValueError(f"output {output_path} would overwrite input {p}")
 
 
@@ -118,6 +118,11 @@ def write_trades_csv(df: DataFrame, path: str) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def with_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """df with every listed column that it lacks added as null text."""
+    return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
+
+
 def read_trades_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a trade CSV folder as text columns matched by header name (any column order);
     only empty fields become null. Listed columns missing from the file are null."""
