@@ -49,8 +49,8 @@ class Codes:
     def __init__(self, sample: np.ndarray, k: int, seed: int = 7):
         rng, sample = np.random.default_rng(seed), unit(sample)
         self.centre = sample.mean(axis=0)
-        _, _, axes = np.linalg.svd(sample - self.centre, full_matrices=True)
-        axes = axes[:BITS]
+        _, axes = np.linalg.eigh(np.cov(sample.T).reshape((sample.shape[1],) * 2))
+        axes = axes.T[::-1][:BITS]
         turned = []
         while sum(t.shape[1] for t in turned) < BITS:
             turned.append(axes.T @ self._rotation((sample - self.centre) @ axes.T, rng))
