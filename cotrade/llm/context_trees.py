@@ -4,7 +4,7 @@ A byte is eight binary choices. Each choice has a tree of contexts, the bytes be
 every context has a Krichevsky-Trofimov estimate from the choices seen there. Weighting
 mixes the estimates of all depths, by how well each depth describes the training texts as
 a whole. Spark counts contexts over all training texts. A context is kept at a depth if it
-holds at least 1 in 65536 of all bytes, so there are never more than that for each depth,
+holds at least 1 in 32768 of all bytes, so there are never more than that for each depth,
 however large the corpus; contexts that are not kept are pooled in a leaf beside their siblings.
 
 For comparison, texts are also scored by a unigram model over words. Its vocabulary grows
@@ -27,7 +27,7 @@ from cotrade.llm.batches import map_batches, remainder, slices_by_bytes
 from cotrade.sources.tables import cut_lineage, read_table
 
 DEPTH = 5
-CONTEXTS = 1 << 16
+CONTEXTS = 1 << 15
 FREQUENT_WORDS = 1 << 20
 END = b"\n"
 #: Entries that a counting task holds before it sends them on.
