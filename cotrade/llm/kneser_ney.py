@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotrade.llm.batches import byte_offsets, map_batches
+from cotrade.llm.batches import byte_offsets, map_batches, slices_by_bytes
 
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 ORDER = 4
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: More groups than this end the job: their models would no longer be small.
 MAX_GROUPS = 64
 
@@ -50,17 +50,18 @@ def surface_classes() -> np.ndarray:
 
 
 def ngram_blocks(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each block of about a million bytes: the code of the n-gram that ends at each byte
+    """For each block of bytes: the code of the n-gram that ends at each byte
     (symbols before a text's start are 0), and where in the block each text starts and ends."""
-    symbols = classes[data].astype(np.int32)
-    for start in range(0, len(symbols), BLOCK):
-        end = min(start + BLOCK, len(symbols))
+    for start in range(0, len(data), BLOCK):
+        end = min(start + BLOCK, len(data))
+        halo = min(start, ORDER - 1)
+        symbols = classes[data[start - halo : end]].astype(np.int32)
         bounds = np.clip(offsets, start, end) - start
-        codes = symbols[start:end].copy()
+        codes = symbols[halo:].copy()
         for back in range(1, ORDER):
             earlier = np.zeros(end - start, np.int32)
-            first = max(back - start, 0)
-            earlier[first:] = symbols[start + first - back : end - back]
+            first = max(back - halo, 0)
+            earlier[first:] = symbols[halo + first - back : len(symbols) - back]
             for k in range(back):
                 inside = offsets[:-1] + k
                 earlier[inside[(inside >= start) & (inside < end)] - start] = 0
@@ -73,7 +74,7 @@ def count_ngrams(texts: DataFrame, group: Column, text: Column, classes: np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
+        for batch in (p for b in batches for p in slices_by_bytes(b, "text")):
             data, offsets = byte_offsets(batch.column("text"))
             groups = batch.column("group_key").dictionary_encode()
             member = groups.indices.to_numpy()
