@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,16 +16,29 @@ from cotrade.shipping import send_package
 Batches = Iterator[pa.RecordBatch]
 
 
+#: Rows in an Arrow batch of texts, unless the session sets its own number. Spark's default of
+#: 10,000 can put gigabytes of long documents into one batch.
+BATCH_ROWS = "1000"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make this package importable on the executors and keep batches of texts small."""
+    send_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | T.StructType) -> DataFrame:
     """mapInArrow with this package importable on the executors."""
-    send_package(df.sparkSession)
+    prepare(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
 def add_column(df: DataFrame, name: str, function: Callable[..., pa.Array], kind: str, *columns: Column) -> DataFrame:
     """Add (or replace) the column that `function` makes from Arrow arrays of `columns`. It
     is computed once, whatever later filters and projections use."""
-    send_package(df.sparkSession)
+    prepare(df.sparkSession)
     function.__annotations__ = dict.fromkeys(function.__code__.co_varnames[: len(columns)], pa.Array) | {"return": pa.Array}
     return df.withColumn(name, F.arrow_udf(function, kind).asNondeterministic()(*columns))
 
