@@ -44,6 +44,10 @@ def fi_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fi_trades")
 
 
+#: Work folders that this process has named.
+made: list[str] = []
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir, where jobs put tables they write
     for themselves (outputs, lineage cuts, streaming state). It must be set."""
@@ -58,13 +62,23 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work directory, unique to this call. All folders of an
     application lie in one, so they can be removed together."""
-    return f"{work_dir(spark)}/{spark.sparkContext.applicationId}/{label}/{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/{spark.sparkContext.applicationId}/{label}/{uuid.uuid4().hex}"
+    made.append(path)
+    return path
+
+
+def remove_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Remove work folders that this process named; other paths are left alone."""
+    for path in paths:
+        if path in made:
+            p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            made.remove(path)
 
 
 def remove_work(spark: SparkSession) -> None:
-    """Remove the work folders that this application made; results read from them are gone."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/{spark.sparkContext.applicationId}")
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    """Remove all work folders of this process; results read from them are gone."""
+    remove_folders(spark, list(made))
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
