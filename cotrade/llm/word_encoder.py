@@ -24,7 +24,7 @@ from itertools import islice
 import numpy as np
 
 #: Characters with the Unicode property White_Space, as the tokenizers' patterns define it.
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 SAFE_CUT = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 
