@@ -95,7 +95,8 @@ def _place(spark: SparkSession, path: str) -> str:
     """A path as its file system names it, with the scheme and without . or .. or a last slash."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().normalize().toString().rstrip("/")
+    uri = fs.makeQualified(p).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
 
 
 def guard_output(spark: SparkSession, output_path: str, *input_paths: str) -> None:
