@@ -4,7 +4,7 @@ A byte is eight binary choices. Each choice has a tree of contexts, the bytes be
 every context has a Krichevsky-Trofimov estimate from the choices seen there. Weighting
 mixes the estimates of all depths, by how well each depth describes the training texts as
 a whole. Spark counts contexts over all training texts. A context is kept at a depth if it
-holds at least 1 in 32768 of all bytes, so there are never more than that for each depth,
+holds at least 1 in 65536 of all bytes, so there are never more than that for each depth,
 however large the corpus; contexts that are not kept are pooled in a leaf beside their siblings.
 
 For comparison, texts are also scored by a unigram model over words. Its vocabulary grows
@@ -27,12 +27,14 @@ from cotrade.llm.batches import map_batches, remainder, slices_by_bytes
 from cotrade.sources.tables import cut_lineage, read_table
 
 DEPTH = 5
-CONTEXTS = 1 << 15
+CONTEXTS = 1 << 16
 FREQUENT_WORDS = 1 << 20
 END = b"\n"
 #: Entries that a counting task holds before it sends them on.
 HELD = 1 << 20
 BLOCK = 1 << 20
+#: Binary choices whose estimates are mixed at once.
+CHOICES = 8
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -59,10 +61,10 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(down)
 
 
-def _estimate(counts: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each binary choice of one bit, one for each value of the bits before it: ln of the
-    KT probability of everything seen, and the KT probability of a one to come."""
-    zeros, ones = np.moveaxis(counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3, dtype=np.float64), 2, 0)
+def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the zeros and ones seen at each binary choice: ln of the KT probability of all of
+    them, and the KT probability of a one to come."""
+    zeros, ones = np.moveaxis(counts.astype(np.float64), 2, 0)
     block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
     return block, (ones + 0.5) / (zeros + ones + 1)
 
@@ -86,20 +88,27 @@ class ContextTrees:
         below = np.arange(1, len(nodes))
         self.next[parents[below], bytes_of[below] >> 8 * up[below]] = below
         inner = (self.next >= 0).any(axis=1)
-        # what a context saw in none of its kept longer contexts; nothing is pooled below a leaf
-        pooled = np.where(inner[:, None], counts, 0)
-        np.subtract.at(pooled, parents[below], counts[below])
 
+        # a bit has one choice for each value of the bits before it; a few at a time keep the arrays small
         self.logs = np.zeros((len(nodes), 1), np.float32)
         for bit in range(8):
-            one = self._mixed(counts, pooled, bit, parents, inner, by_level)
-            self.logs = np.stack((self.logs + np.log10(1 - one), self.logs + np.log10(one)), axis=2).reshape(len(nodes), -1).astype(np.float32)
+            logs = np.empty((len(nodes), 1 << bit, 2), np.float32)
+            for first in range(0, 1 << bit, CHOICES):
+                some = slice(first, min(first + CHOICES, 1 << bit))
+                follow = counts.reshape(len(nodes), 1 << bit, 2, -1)[:, some].sum(axis=3)
+                one = self._mixed(follow, parents, inner, by_level)
+                logs[:, some, 0] = self.logs[:, some] + np.log10(1 - one)
+                logs[:, some, 1] = self.logs[:, some] + np.log10(one)
+            self.logs = logs.reshape(len(nodes), -1)
 
     @staticmethod
-    def _mixed(counts: np.ndarray, pooled: np.ndarray, bit: int, parents: np.ndarray, inner: np.ndarray, by_level: list) -> np.ndarray:
-        """The weighted probability of a one at each choice of a bit, after each context."""
-        own, one = _estimate(counts, bit)
-        deeper, pooled_one = _estimate(pooled, bit)
+    def _mixed(counts: np.ndarray, parents: np.ndarray, inner: np.ndarray, by_level: list) -> np.ndarray:
+        """The weighted probability of a one at each choice, after each context."""
+        # what a context saw in none of its kept longer contexts; nothing is pooled below a leaf
+        pooled = np.where(inner[:, None, None], counts, 0)
+        np.subtract.at(pooled, parents[1:], counts[1:])
+        own, one = _estimate(counts)
+        deeper, pooled_one = _estimate(pooled)
         share = np.ones_like(own)
         for at in reversed(by_level):
             # a context's weighted probability: half its own estimate, half that of its parts
