@@ -3,6 +3,7 @@
     spark-submit --py-files cotrade.zip cotrade/cli.py ingest-us --tables DIR --out DIR [--days N]
     python -m cotrade.cli flag-us --in TRADES_CSV_DIR --out DIR [--by publication|transaction]
     python -m cotrade.cli flag-fi --in TRADES_CSV_DIR --out DIR [--keep_history] [--no_prefer_revised]
+        (with --direction both|buy|sell: buys and sells apart, on every row of the file)
     python -m cotrade.cli ingest-fi --tables DIR --out DIR [--days N] [--issuer PATTERN]
     python -m cotrade.cli job NAME --tables DIR --out DIR    (any job of cotrade.plans, as Parquet)
 
@@ -17,10 +18,10 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from cotrade.plans import fi_flagging, fi_ingest, fi_steps, reports, us_flagging, us_ingest, us_steps
-from cotrade.plans import us_trade_steps
+from cotrade.plans import us_patterns, us_trade_steps
 from cotrade.sources import tables
 
-JOB_MODULES = [fi_steps, us_trade_steps, us_steps, fi_ingest, us_ingest, us_flagging, fi_flagging, reports]
+JOB_MODULES = [fi_steps, us_trade_steps, us_steps, fi_ingest, us_ingest, us_flagging, fi_flagging, us_patterns, reports]
 
 
 def session() -> SparkSession:
@@ -39,7 +40,9 @@ def _flag_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--by", choices=["publication", "transaction"], default="publication")
     p.add_argument("--abs_tol", type=float, default=0.02)
     p.add_argument("--pct_tol", type=float, default=0.003)
-    p.add_argument("--min_buyers", type=int, default=2)
+    p.add_argument("--min_buyers", "--min_parties", type=int, default=2)
+    p.add_argument("--direction", choices=["both", "buy", "sell"], default=None,
+                   help="flag buys and sells apart, on every row of the input")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -71,7 +74,14 @@ def main(argv: list[str] | None = None) -> None:
     a = ap.parse_args(argv)
 
     spark = session()
-    if a.cmd == "flag-us":
+    apart = dict(by=a.by, abs_tol=a.abs_tol, pct_tol=a.pct_tol, min_parties=a.min_buyers,
+                 direction=a.direction) if a.cmd in ("flag-us", "flag-fi") else {}
+    if a.cmd == "flag-us" and a.direction:
+        us_flagging.write_us_directions(spark, a.inp, a.out, **apart)
+    elif a.cmd == "flag-fi" and a.direction:
+        fi_flagging.write_fi_directions(spark, a.inp, a.out, keep_history=a.keep_history,
+                                        prefer_revised=not a.no_prefer_revised, **apart)
+    elif a.cmd == "flag-us":
         us_flagging.write_flag_us(spark, a.inp, a.out, by=a.by, abs_tol=a.abs_tol, pct_tol=a.pct_tol,
                                   min_buyers=a.min_buyers)
     elif a.cmd == "flag-fi":

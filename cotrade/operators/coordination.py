@@ -17,13 +17,21 @@ A null in any key never matches, so such rows are never flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cotrade.sources.tables import cut_lineage
+from cotrade.sources.tables import CSV_OPTIONS, cut_lineage
 
 MEDIAN_FLOOR = 1e-9
 FLAG_COLUMNS = ["coordinated", "coordinated_buyers", "coord_span_abs", "coord_span_pct", "coord_basis"]
+DIRECTIONS = ("buy", "sell")
+DIRECTION_COLUMNS = [c.format(d) for d in DIRECTIONS for c in (
+    "coordinated_{}", "coordinated_{}_parties", "coord_{}_span_abs", "coord_{}_span_pct", "coord_{}_basis")]
+#: The flag columns of one direction, as copies of those for buys.
+LEGACY_ALIASES = dict(zip(FLAG_COLUMNS, DIRECTION_COLUMNS))
 
 
 MEDIAN_ACCURACY = 20000
@@ -148,6 +156,32 @@ def coordinated_groups(stats: DataFrame, market: str, abs_tol: float, pct_tol: f
     )
 
 
+def chosen_directions(direction: str) -> tuple[str, ...]:
+    """The directions that 'both', 'buy' or 'sell' stands for."""
+    if direction not in ("both", *DIRECTIONS):
+        raise ValueError(f"direction must be 'both', 'buy' or 'sell', not {direction!r}")
+    return DIRECTIONS if direction == "both" else (direction,)
+
+
+def with_legacy_aliases(df: DataFrame) -> DataFrame:
+    """The five single-direction flag columns as copies of the buy-direction columns of
+    the two-direction mode, for readers of the older output layout."""
+    return df.withColumns({old: F.col(new) for old, new in LEGACY_ALIASES.items()})
+
+
+def read_flagged_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A flagged trade CSV folder with typed flag columns; other columns are text."""
+    df = spark.read.options(**CSV_OPTIONS).csv(path)
+    typed = {}
+    for c in df.columns:
+        if c in FLAG_COLUMNS + DIRECTION_COLUMNS:
+            if c.endswith("_basis"):
+                typed[c] = F.coalesce(c, F.lit(""))
+            else:
+                typed[c] = F.col(c).cast("bigint" if c.endswith(("_parties", "_buyers")) else "double" if "_span_" in c else "boolean")
+    return df.withColumns(typed)
+
+
 def apply_flags(rows: DataFrame, flagged: DataFrame, keys: list[str], basis: str,
                 prefix: str = "coord") -> DataFrame:
     """Left-join flagged groups onto rows by plain equality of every key; rows outside a
@@ -158,8 +192,12 @@ def apply_flags(rows: DataFrame, flagged: DataFrame, keys: list[str], basis: str
         F.col("span").alias("_g_span"),
         F.col("span_pct").alias("_g_span_pct"),
     )
-    cond = [rows[k] == g[f"_g{i}"] for i, k in enumerate(keys)]
-    joined = rows.join(g, on=cond, how="left")
+    # rows without a full key match no group; spread by their content, they don't meet in one task
+    whole = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    rows = rows.withColumn("_spread", F.when(whole, 0).otherwise(F.hash(*rows.columns)))
+    g = g.withColumn("_no_spread", F.least(F.col("_g_parties"), F.lit(0)).cast("int"))
+    cond = [rows[k] == g[f"_g{i}"] for i, k in enumerate(keys)] + [rows["_spread"] == g["_no_spread"]]
+    joined = rows.join(g, on=cond, how="left").drop("_spread", "_no_spread")
     hit = F.col("_g_parties").isNotNull()
     return joined.withColumns({
         "coordinated": hit,

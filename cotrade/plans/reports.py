@@ -9,8 +9,9 @@ from cotrade.functions.text import leading_iso_date, register_date
 from cotrade.operators import reports as rp
 from cotrade.operators.coordination import flagged_groups
 from cotrade.operators.graph import connected_components
+from cotrade.operators.fi import with_fi_keys
 from cotrade.operators.us import with_us_keys
-from cotrade.plans.fi_flagging import flag_fi
+from cotrade.plans.fi_flagging import deduped_trades, flag_fi
 from cotrade.plans.us_flagging import DEFAULTS, flag_us
 from cotrade.sources import tables
 
@@ -124,3 +125,9 @@ def issuer_coordination_summary(spark: SparkSession, tables_dir: str) -> DataFra
         F.min("_gdate").alias("first_flagged"),
         F.max("_gdate").alias("last_flagged"),
     )
+
+
+def issuer_sell_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insider selling against buying per market, issuer and week."""
+    fi = deduped_trades(with_fi_keys(tables.fi_trades(spark, tables_dir)))
+    return rp.sell_pressure(tables.us_trades(spark, tables_dir), fi)

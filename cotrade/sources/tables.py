@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +141,20 @@ def with_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: F.lit(None).cast("string") for c in columns if c not in df.columns})
 
 
+def read_csv_by_headings(spark: SparkSession, path: str, named: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """The CSV files of a folder as text columns, each file by its own heading line; columns that
+    a file lacks are null. `named` may rename the columns of files with the same headings.
+
+    The headings come from an extra pass over the start of each file, read as plain lines."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+    first = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("headings"))
+    alike = first.groupBy("headings").agg(F.collect_list("file_path").alias("files")).orderBy("headings").collect()
+    parts = [spark.read.options(**CSV_OPTIONS).csv([unquote(f) for f in row.files]) for row in alike]
+    if not parts:
+        raise ValueError(f"no headings in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(named, parts))
+
+
 def read_trades_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a trade CSV folder as text columns matched by header name (any column order);
     only empty fields become null. Listed columns missing from the file are null."""

@@ -190,7 +190,7 @@ def test_exact_median_against_python(spark):
 
 
 def test_legacy_aliases_copy_buy_columns(spark):
-    from cotrade.plans.us_flagging import with_legacy_aliases
+    from cotrade.operators.coordination import with_legacy_aliases
 
     df = spark.createDataFrame(case_rows(CASES), SCHEMA)
     out = with_legacy_aliases(flag_us_directions(df)).collect()
