@@ -183,6 +183,16 @@ def test_quality_counts(docs, empty, texts):
     assert quality.assess(empty).count() == 0
 
 
+def test_copies_do_not_narrow_the_perplexity_band(spark):
+    # made-up prose: one text fills most rows of the smaller language
+    rng = random.Random(3)
+    known = {x: [f"{a}{b}" for a in x for b in ("", "s", "ing", "ly", "er")] for x in (("river", "stone", "light"), ("maison", "petit", "claire"))}
+    large, small = ([" ".join(rng.choice(k) for _ in range(120)) for _ in range(n)] for k, n in zip(known.values(), (200, 40)))
+    rows = [(t, "en") for t in large] + [(t, "fr") for t in small] + [(small[0], "fr")] * 140
+    got = quality.assess(spark.createDataFrame(rows, "text string, lang string")).filter("not base_failed")
+    assert got.filter("lang = 'fr'").count() > 150 and got.filter("not kept").count() == 0
+
+
 def test_languages_of_texts_not_learned_from(docs, empty):
     got = language_id.identify(docs, F.col("doc_id") % 2 == 0).filter("doc_id % 2 = 1").collect()
     assert all(r.lang_pred == r.lang for r in got if r.lang) and all(0 <= r.score <= 1 for r in got)
