@@ -1,9 +1,10 @@
 """Language identification by character n-gram models.
 
 Each language has an interpolated Kneser-Ney model over letters. A text's language is the one
-under whose model it has the lowest cross-entropy per symbol. A text is rejected if no
-language fits it clearly better than the others, or if it is far harder to predict than
-the bulk of its language's documents."""
+under whose model it has the lowest cross-entropy per symbol. A text is rejected if it is far
+harder to predict than documents of that language are, or if the language leads the second
+best by far less than it does for them. Both limits come from labelled documents that the
+models have not learned from, of about the text's length: short texts vary more."""
 
 from __future__ import annotations
 
@@ -17,21 +18,31 @@ from cotrade.llm.kneser_ney import ORDER, SYMBOLS, count_ngrams, fit_models, let
 from cotrade.sources.tables import cut_lineage, read_table
 
 UNKNOWN = "und"
+#: Texts that could as well be in another language.
 MIN_SCORE = 0.6
-#: Cross-entropy limit above a language's upper quartile, in interquartile ranges.
-ABOVE = 12.0
+#: One in so many labelled texts sets limits instead of teaching the models.
+LIMIT_PART = 10
+#: Texts needed to set a limit; with fewer, those of all lengths or of all languages do.
+ENOUGH = 30
+#: How far beyond the median a limit lies, in distances from there to the outer tenth.
+BEYOND = 4.0
+#: Texts of 2**11 symbols or more count as equally long.
+LONGEST = 11
 
 
 def identify(docs: DataFrame, learn: Column, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
     """Adds lang_pred, score, bits_per_symbol and rejected to every row, replacing columns of
-    those names. Models learn from the rows where `learn` holds and `language` is not null.
+    those names. Models and limits learn from the rows where `learn` holds and `language` is not null.
 
     score is the share of the chosen language if each of the text's n-grams counts for one
     symbol's worth of evidence. Null texts and texts without a letter are `und` with score 0
     and rejected, as is every text if there is nothing to learn from. `keep` names the
     columns to carry, by default all."""
     spark, classes = docs.sparkSession, letter_classes()
-    taught = docs.filter(learn & F.col(language).isNotNull())
+    print_of = F.xxhash64(F.col(text).cast("string"))
+    labelled = F.coalesce(learn, F.lit(False)) & F.col(language).isNotNull()
+    sets_limits = labelled & (F.pmod(print_of, F.lit(LIMIT_PART)) == 0)
+    taught = docs.filter(labelled & ~sets_limits)
     models = fit_models(count_ngrams(taught, F.col(language), F.col(text), classes), modified=False)
     shared = spark.sparkContext.broadcast(models)
 
@@ -49,23 +60,39 @@ def identify(docs: DataFrame, learn: Column, text: str = "text", language: str =
             known = np.array([bool(fitted.groups) and t is not None and any(map(str.isalpha, t)) for t in part.column("text").to_pylist()], bool)
             best = bits.argmin(axis=1) if fitted.groups else np.zeros(part.num_rows, np.int64)
             lowest = bits.min(axis=1, initial=np.inf, keepdims=True) if fitted.groups else np.zeros((part.num_rows, 1))
+            second = np.partition(bits, 1, axis=1)[:, 1] if len(fitted.groups) > 1 else np.full(part.num_rows, np.nan)
             score = 1 / np.maximum(np.exp2(np.maximum(-(bits - lowest) / ORDER, -1000)).sum(axis=1), 1)
             names = [fitted.groups[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist())]
             out.append(pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(lowest[:, 0] / np.maximum(length, 1))], list(found)))
+                [pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(lowest[:, 0] / np.maximum(length, 1)),
+                 pa.array((second - lowest[:, 0]) / np.maximum(length, 1), from_pandas=True), pa.array(length)], list(found)))
         return pa.concat_arrays(out)
 
-    found = {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_symbol": pa.float64()}
+    found = {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_symbol": pa.float64(), "_lead": pa.float64(), "_length": pa.float64()}
     kind_of_found = pa.struct(found)
-    named = add_column(docs, "_found", name, "struct<lang_pred: string, score: double, bits_per_symbol: double>", F.col(text).cast("string"))
+    named = add_column(docs, "_found", name, "struct<lang_pred: string, score: double, bits_per_symbol: double, _lead: double, _length: double>", F.col(text).cast("string"))
     carried = [c for c in keep or docs.columns if c not in (*found, "rejected")]
-    named = cut_lineage(named.select(*carried, "_found.*"), spark, "languages")
-    quartiles = F.percentile_approx("bits_per_symbol", [0.25, 0.75], 10000)
-    # one row for each language, of which fit_models allows few
-    limits = named.groupBy("lang_pred").agg(quartiles.alias("_q"))
-    limit = F.col("_q")[1] + ABOVE * (F.col("_q")[1] - F.col("_q")[0])
-    rejected = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_SCORE) | (F.col("bits_per_symbol") > limit)
-    return named.join(F.broadcast(limits), "lang_pred", "left").withColumn("rejected", rejected).drop("_q")
+    right = sets_limits & (F.col("_found.lang_pred") == F.col(language).cast("string"))
+    named = cut_lineage(named.select(*carried, "_found.*", F.when(right, print_of).alias("_print")), spark, "languages")
+    named = named.withColumn("_size", F.least(F.floor(F.log2(F.greatest("_length", F.lit(1)))), F.lit(LONGEST)))
+    return with_limits(named).withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_SCORE) | F.coalesce(
+        (F.col("bits_per_symbol") > F.col("_most")) | (F.col("_lead") < F.col("_least")), F.lit(False))).drop("_lead", "_length", "_print", "_size", "_most", "_least")
+
+
+def with_limits(named: DataFrame) -> DataFrame:
+    """Adds the most bits per symbol (_most) and the least lead (_least) that a text may have,
+    null without enough texts to tell. A text that is there many times counts once."""
+    texts = named.filter("_print is not null").groupBy("lang_pred", "_size", "_print").agg(F.min("bits_per_symbol").alias("bits"), F.min("_lead").alias("lead"))
+    bits, lead = F.percentile_approx("bits", [0.5, 0.9], 10000), F.percentile_approx("lead", [0.5, 0.1], 10000)
+    limits = []
+    for level, keys in enumerate((["lang_pred", "_size"], ["lang_pred"], [])):
+        found = texts.groupBy(*keys).agg(F.count("*").alias("_n"), bits.alias("_b"), lead.alias("_l")).filter(F.col("_n") >= ENOUGH)
+        beyond = [(F.col(q)[0] + BEYOND * (F.col(q)[1] - F.col(q)[0])).alias(x) for q, x in (("_b", "most"), ("_l", "least"))]
+        found = found.select(*keys, F.struct(*beyond).alias(f"_limit{level}"))
+        named = named.join(F.broadcast(found), keys, "left") if keys else named.join(F.broadcast(found), F.lit(True), "left")
+        limits.append(f"_limit{level}")
+    limit = F.coalesce(*limits)
+    return named.withColumns({"_most": limit["most"], "_least": limit["least"]}).drop(*limits)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

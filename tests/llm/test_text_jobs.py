@@ -201,6 +201,19 @@ def test_languages_of_texts_not_learned_from(docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_long_texts_in_an_unknown_language_are_rejected(spark):
+    # made-up languages: the unknown one shares half of its words with a known one
+    rng = random.Random(11)
+    known = {lang: ["".join(rng.choice(letters) for _ in range(rng.randint(3, 8))) for _ in range(300)]
+             for lang, letters in (("aa", "abcdefghiklmno"), ("bb", "eghiklmnoprstu"), ("cc", "abdegilmnorstuvz"))}
+    foreign = known["bb"][:150] + known["cc"][:150]
+    rows = [(" ".join(rng.choice(known[lang]) for _ in range(rng.randint(100, 400))), lang) for lang in ("aa", "bb") for _ in range(700)]
+    rows += [(" ".join(rng.choice(foreign) for _ in range(400)), None) for _ in range(400)]
+    got = language_id.identify(spark.createDataFrame(rows, "text string, lang string").repartition(4), F.lit(True)).toPandas()
+    assert got[got.lang.isna()].rejected.mean() > 0.95
+    assert got[got.lang.notna()].rejected.mean() < 0.01
+
+
 def test_scores_match_word_counts_and_sum_to_one(docs, empty, texts):
     got = context_trees.score_texts(docs.dropDuplicates(["doc_id"]), F.col("doc_id") % 5 != 1).collect()
     split = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), 0] for t, _ in texts]
