@@ -5,56 +5,77 @@ under Pfair scheduling: block k of a source with weight w may be placed from slo
 on and must be placed before slot ceil((k+1)/w). Taking the earliest deadline first
 keeps every source within one block of its share at every point of the order.
 
-Weights are rounded to a number of slots in a cycle, after which the schedule repeats. It is
-therefore worked out for one cycle only, and each block's slot follows from its number."""
+Weights are whole numbers out of their sum, so the schedule stays exact however long it gets.
+Sources, weights and slots are kept in tables. One task works out the schedule, a step for
+each block, and holds only sources that have begun and have blocks left."""
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cotrade.sources.tables import read_table
+from cotrade.llm.batches import map_batches
+from cotrade.sources.tables import cut_lineage, read_table
 
-CYCLE = 4096
 BLOCK_BYTES = 1 << 16
 #: Rows numbered in one place.
 RUN_ROWS = 20_000
-#: More sources than this don't get a slot each in a cycle.
-MAX_SOURCES = 2048
 TEMPERATURE = 0.5
+#: About what all weights add up to as whole numbers.
+WHOLE = 1 << 60
 
 
-def shares_of(weights: dict, cycle: int = CYCLE) -> dict:
-    """Slots of each source in a cycle: at least one each, adding up to the cycle."""
-    total = sum(weights.values())
-    exact = {s: 1 + (cycle - len(weights)) * w / total for s, w in weights.items()}
-    slots = {s: math.floor(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], str(s)))[: cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: dict) -> dict:
-    """The slots of a cycle that each source gets, in order."""
-    cycle = sum(slots.values())
-    waiting = [(0, -(-cycle // n), str(s), s, 0) for s, n in slots.items()]
-    heapq.heapify(waiting)
+def schedule(sources: Iterable[tuple[str, int, int]], whole: int) -> Iterator[tuple[str, int, int]]:
+    """(source, block, slot) of every block, by slot. sources: name, weight out of `whole` and
+    number of blocks, the heaviest first. Slots of sources that have run out stay empty if
+    no other block may be placed yet."""
+    coming = iter(sources)
+    new = next(coming, None)
+    waiting: list = []
     ready: list = []
-    placed: dict = {s: [] for s in slots}
-    for now in range(cycle):
+    now = 0
+    while new or waiting or ready:
         while waiting and waiting[0][0] <= now:
-            _, deadline, name, source, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, name, source, k))
-        _, name, source, k = heapq.heappop(ready)
-        placed[source].append(now)
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        if new and (not ready or -(-whole // new[1]) <= ready[0][0]):
+            (source, weight, blocks), k = new, 0
+            new = next(coming, None)
+        elif ready:
+            _, source, k, weight, blocks = heapq.heappop(ready)
+        else:
+            now = waiting[0][0]
+            continue
+        yield source, k, now
+        now += 1
         k += 1
-        if k < slots[source]:
-            heapq.heappush(waiting, (k * cycle // slots[source], -(-(k + 1) * cycle // slots[source]), name, source, k))
-    return placed
+        if k < blocks:
+            heapq.heappush(waiting, (k * whole // weight, -(-(k + 1) * whole // weight), source, k, weight, blocks))
+
+
+def block_slots(sizes: DataFrame, weights: dict[str, float], block_size: int) -> DataFrame:
+    """(_source, _block, _slot) for every block of the sources in `sizes` (_source, size)."""
+    spark = sizes.sparkSession
+    given = spark.createDataFrame([("=" + s, float(w)) for s, w in weights.items()], "_source string, given double")
+    shares = sizes.join(given, "_source", "left").withColumn("share", F.coalesce("given", F.pow("size", F.lit(TEMPERATURE))))
+    total = shares.agg(F.sum("share")).first()[0] or 1.0
+    weight = F.greatest(F.round(F.col("share") / total * WHOLE).cast("long"), F.lit(1))
+    shares = cut_lineage(shares.select("_source", weight.alias("weight"), (F.floor(F.col("size") / block_size) + 1).alias("blocks")), spark, "shares")
+    whole = shares.agg(F.sum("weight")).first()[0] or 1
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        for some in batched(schedule(sources, whole), 1 << 16):
+            names, blocks, slots = zip(*some)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(blocks, pa.int64()), pa.array(slots, pa.int64())], ["_source", "_block", "_slot"])
+
+    heaviest_first = shares.repartition(1).sortWithinPartitions(F.desc("weight"), "_source")
+    return cut_lineage(map_batches(heaviest_first, place, "_source string, _block long, _slot long"), spark, "slots")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", key: str = "doc_id",
@@ -77,22 +98,21 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, source: str =
     rows = rows.withColumn("_run", F.pmod("_draw", F.lit(runs)))
     totals = rows.groupBy("_source", "_run").agg(F.sum("_size").alias("_total"))
     earlier = W.partitionBy("_source").orderBy("_run").rowsBetween(W.unboundedPreceding, -1)
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+    totals = cut_lineage(totals.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0))), spark, "runs")
+    placed_blocks = block_slots(totals.groupBy("_source").agg(F.sum("_total").alias("size")), weights or {}, block_size)
 
-    sizes = totals.groupBy("_source").agg(F.sum("_total").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    given = {"=" + s: w for s, w in (weights or {}).items()}
-    slots = shares_of({r["_source"]: given.get(r["_source"], r["size"] ** TEMPERATURE) for r in sizes}) if sizes else {}
-    table = spark.createDataFrame([(s, at) for s, at in schedule(slots).items()], "_source string, _slots array<int>")
+    # the slots of the blocks that each run reaches into
+    first = F.floor(F.col("_before") / block_size)
+    reached = F.sequence(first, F.floor((F.col("_before") + F.col("_total")) / block_size))
+    of_run = totals.withColumn("_block", F.explode(reached)).join(placed_blocks, ["_source", "_block"])
+    of_run = of_run.groupBy("_source", "_run", "_before").agg(F.sort_array(F.collect_list(F.struct("_block", "_slot")))["_slot"].alias("_slots"))
 
     in_run = W.partitionBy("_source", "_run").orderBy("_draw", key)
     up_to = F.sum("_size").over(in_run.rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("_size")
-    placed = rows.withColumn("_at", up_to).join(totals.drop("_total"), ["_source", "_run"]).join(F.broadcast(table), "_source")
+    placed = rows.withColumn("_at", up_to).join(of_run, ["_source", "_run"])
     at = F.col("_at") + F.col("_before")
     block = F.floor(at / block_size)
-    share = F.size("_slots")
-    slot = F.floor(block / share) * CYCLE + F.get("_slots", (block % share).cast("int"))
+    slot = F.get("_slots", (block - first).cast("int"))
     return placed.withColumns({"slot": slot, "place_in_block": at - block * block_size}).drop(
         "_source", "_size", "_draw", "_run", "_at", "_before", "_slots")
 

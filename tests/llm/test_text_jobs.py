@@ -269,12 +269,13 @@ def test_nearest_vectors_match_brute_force(spark):
 
 
 def test_mix_keeps_every_source_within_a_block_of_its_share(docs, empty):
-    slots = mixing.shares_of({"a": 5, "b": 3.3, "c": 1, None: 0.2}, 256)
-    placed = mixing.schedule(slots)
-    assert sorted(s for at in placed.values() for s in at) == list(range(256))
-    for source, at in placed.items():
-        got = np.searchsorted(at, np.arange(257))
-        assert np.abs(got - slots[source] / 256 * np.arange(257)).max() < 1
+    weights = {"hot": 900_001, **{f"s{i}": 100_003 - i for i in range(8)}, "rare": 17}
+    whole = sum(weights.values())
+    placed = list(mixing.schedule(((s, w, 40_000 * w // whole + 2) for s, w in weights.items()), whole))[:40_000]
+    assert [slot for *_, slot in placed] == list(range(40_000))
+    for source, weight in weights.items():
+        got = np.cumsum([s == source for s, *_ in placed])
+        assert np.abs(got - weight / whole * np.arange(1, 40_001)).max() < 1
     got = mixing.mix(docs, {"s0": 2.0, "s1": 1.0}, block_size=500)
     assert got.count() == docs.count() and got.filter("slot is null").count() == 0
     assert got.groupBy("slot").agg(F.count_distinct(F.coalesce("source", F.lit(""))).alias("n")).filter("n > 1").count() == 0
