@@ -280,3 +280,9 @@ def test_mix_keeps_every_source_within_a_block_of_its_share(docs, empty):
     assert got.count() == docs.count() and got.filter("slot is null").count() == 0
     assert got.groupBy("slot").agg(F.count_distinct(F.coalesce("source", F.lit(""))).alias("n")).filter("n > 1").count() == 0
     assert mixing.mix(empty).count() == 0
+
+
+def test_mix_takes_any_number_of_sources(spark):
+    many = spark.range(5000).selectExpr("id as doc_id", "'text' as text", "concat('site', id % 2500) as source")
+    got = mixing.mix(many)
+    assert got.count() == 5000 and got.select("slot").distinct().count() == 2500
