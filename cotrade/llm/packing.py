@@ -13,13 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cotrade.llm.batches import map_batches, slices_by_bytes, tokenizer_path
 from cotrade.llm.word_encoder import shared_encoder
-from cotrade.sources.tables import read_table
+from cotrade.sources.tables import cut_lineage, read_table
 
 SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 4096
@@ -128,18 +129,33 @@ def _windows(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Record
         yield pa.concat_batches(held)
 
 
-def _packed_digests(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(digests)
+def _digests(docs: DataFrame, tokenizer_dir: str | None, key: str = "doc_id") -> DataFrame:
+    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir), key=key)
+    return pieces.select(key, "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+
+
+def _stored_place(docs: DataFrame) -> Column:
+    """Where a row stands: by part file and row in it, or by partition if docs isn't read from Parquet."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        docs.select(place)
+    except AnalysisException:
+        return F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return place
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 byte-level tokens: one row per piece with
     its place in the document and in its sequence, and a checksum of its ids."""
-    return _packed_digests(read_table(spark, tables_dir, "documents"), tokenizer_dir)
+    return pack(_digests(read_table(spark, tables_dir, "documents"), tokenizer_dir))
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pipeline stage: the packing plan of the documents it is given."""
-    return _packed_digests(docs, None)
+    """Pipeline stage: the packing plan of the documents it is given, in their stored order.
+    Spark reads the largest files first, so the order is restored before packing."""
+    placed = docs.select(F.struct("doc_id", _stored_place(docs).alias("at")).alias("key"), "text")
+    digests = cut_lineage(_digests(placed, None, key="key"), spark, "pieces")
+    # a later part file can have a longer number
+    order = [F.length("key.at.file"), "key.at.file", "key.at.row", "start"]
+    ordered = digests.repartitionByRange(*order).sortWithinPartitions(*order)
+    return pack(ordered.select("key.doc_id", *digests.columns[1:]))

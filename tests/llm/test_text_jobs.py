@@ -286,3 +286,15 @@ def test_mix_takes_any_number_of_sources(spark):
     many = spark.range(5000).selectExpr("id as doc_id", "'text' as text", "concat('site', id % 2500) as source")
     got = mixing.mix(many)
     assert got.count() == 5000 and got.select("slot").distinct().count() == 2500
+
+
+def test_packing_keeps_the_order_of_part_files(spark, tmp_path):
+    # later files are larger, and every document fills at least one sequence
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"{rng.getrandbits(32):x}" for _ in range(1200 * (i // 10 + 1))), i // 10) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, part int")
+    docs.repartitionByRange(3, "part").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "docs"))
+    assert len(list((tmp_path / "docs").glob("*.parquet"))) == 3
+    for stored in (spark.read.parquet(str(tmp_path / "docs")), docs):
+        got = packing.pack_stage(spark, stored, "").filter("start = 0").orderBy("sequence_id").collect()
+        assert [r.doc_id for r in got] == list(range(30))
