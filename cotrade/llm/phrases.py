@@ -25,7 +25,7 @@ from cotrade.sources.tables import cut_lineage, read_table
 
 #: UTF-8 bytes of text in a block, and in the part of it that is worked on at once.
 BLOCK_BYTES = 8 << 20
-PART_BYTES = 4 << 20
+PART_BYTES = 2_000_000
 
 BLANK, BREAK = 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -34,11 +34,12 @@ KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+LOW = np.uint64(0xFFFFFFFF)
 #: Odd, so it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(2)
+@lru_cache(8)
 def powers(base: int, n: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64."""
     out = np.full(n, base, np.uint64)
@@ -48,7 +49,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each pair, by prefix sums of a polynomial modulo 2**64."""
-    size = 1 << int(len(values)).bit_length()
+    size = 1 << max(0, len(values) - 1).bit_length()
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers(BASE, size)[: len(values)], out=prefix[1:])
     x = (prefix[ends] - prefix[starts]) * powers(pow(BASE, -1, 1 << 64), size)[starts]
@@ -70,12 +71,16 @@ class Words:
         """First words of the runs of n words within a piece."""
         return np.flatnonzero(self.piece[n - 1 :] == self.piece[: len(self.piece) - n + 1]) if len(self.piece) >= n else np.zeros(0, np.int64)
 
-    def fingerprints(self, longest: int, lang: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(n, first words, fingerprints) of the runs of each length; other languages, other fingerprints."""
+    def fingerprints(self, longest: int, lang: str, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(n, first words, fingerprints) of the runs of each length; other languages, other fingerprints.
+
+        A fingerprint is the number of its bucket and 32 more bits. Buckets grow in number with the
+        corpus, so fingerprints seldom meet however large it is."""
         single = run_hashes(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
         for n in range(1, longest + 1):
             at = self.runs(n)
-            yield n, at, run_hashes(single, at, at + n) ^ np.uint64(crc32(f"{n} {lang}".encode()))
+            x = run_hashes(single, at, at + n) ^ np.uint64(crc32(f"{n} {lang}".encode()))
+            yield n, at, ((x >> np.uint64(32)) * np.uint64(buckets) & ~LOW) | (x & LOW)
 
     def numbers(self) -> tuple[np.ndarray, pa.Array]:
         """Each word's number in a list of the different words."""
@@ -89,11 +94,9 @@ class Words:
 def parts(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
     """Texts that end with a line break, cut at breaks into parts of about PART_BYTES."""
     data, _ = byte_offsets(texts)
-    start = 0
+    ends, start = np.flatnonzero(KINDS[data] == BREAK) + 1, 0
     while start < len(data):
-        end = start + PART_BYTES
-        while end < len(data) and KINDS[data[end - 1]] != BREAK:
-            end += 1
+        end = ends[min(np.searchsorted(ends, start + PART_BYTES), len(ends) - 1)]
         yield Words(data[start:end])
         start = end
 
@@ -114,17 +117,17 @@ def number_blocks(batches: Batches) -> Batches:
         yield batch.append_column("block", pa.array(blocks))
 
 
-def fingerprint_blocks(longest: int, buckets: int):
-    """A function giving the different fingerprints of each block with their counts, dealt into buckets."""
+def fingerprint_blocks(longest: int, min_count: int, buckets: int):
+    """A function giving the different fingerprints of each block by bucket, as their 32 lower bits, with their
+    counts, of which no more than `min_count` matters."""
 
     def rows(block: int, found: list[np.ndarray]) -> pa.RecordBatch:
         prints, counts = np.unique(np.concatenate(found), return_counts=True)
-        # ascending fingerprints, so those of a bucket lie together
-        width = -(-(1 << 64) // buckets)
-        cuts = [0, *np.searchsorted(prints, np.array([width * i for i in range(1, buckets)], np.uint64)).tolist(), len(prints)]
-        filled = [i for i in range(buckets) if cuts[i] < cuts[i + 1]]
+        counts = np.minimum(counts, min_count).astype(np.min_scalar_type(min_count))
+        cuts = np.searchsorted(prints, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+        filled = np.flatnonzero(np.diff(cuts))
         pack = lambda values: pa.array([values[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array([block] * len(filled), pa.int64()), pack(prints), pack(counts.astype("<u4"))],
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(np.full(len(filled), block)), pack((prints & LOW).astype(np.uint32)), pack(counts)],
                                           ["bucket", "block", "prints", "counts"])
 
     def run(batches: Batches) -> Batches:
@@ -136,7 +139,7 @@ def fingerprint_blocks(longest: int, buckets: int):
                     found = []
                 block = own
                 for lang, words in by_language(batch.filter(pc.equal(batch["block"], own))):
-                    found += [prints for _, _, prints in words.fingerprints(longest, lang)]
+                    found += [prints for _, _, prints in words.fingerprints(longest, lang, buckets)]
         if found:
             yield rows(block, found)
 
@@ -147,15 +150,16 @@ def frequent_prints(min_count: int):
     """A function giving each block the fingerprints of a bucket that it holds and that are frequent over all blocks."""
 
     def run(bucket: pa.Table) -> pa.Table:
-        own = [np.frombuffer(x, np.uint64) for x in bucket["prints"].to_pylist()]
-        prints, counts = np.concatenate(own), np.frombuffer(b"".join(bucket["counts"].to_pylist()), "<u4")
+        own = [np.frombuffer(x, np.uint32) for x in bucket["prints"].to_pylist()]
+        prints, counts = np.concatenate(own), np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.min_scalar_type(min_count))
         order = np.argsort(prints)
-        first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
+        ranked = prints[order]
+        first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
         often = np.add.reduceat(counts[order], first, dtype=np.int64) >= min_count
         keep = np.empty(len(prints), bool)
         keep[order] = np.repeat(often, np.diff(first, append=len(prints)))
         flags = np.split(keep, np.cumsum([len(x) for x in own])[:-1])
-        return pa.table({"block": bucket["block"], "prints": pa.array([x[f].tobytes() for x, f in zip(own, flags)], pa.binary())})
+        return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], "prints": pa.array([x[f].tobytes() for x, f in zip(own, flags)], pa.binary())})
 
     return run
 
@@ -163,18 +167,19 @@ def frequent_prints(min_count: int):
 COUNTS = pa.schema({"lang": pa.string(), "size": pa.int32(), "phrase": pa.string(), "n": pa.int64()})
 
 
-def count_frequent(longest: int):
+def count_frequent(longest: int, buckets: int):
     """A function counting the runs of words of a block that have one of the given fingerprints, by
     their words. A row of size 0 has the number of all words."""
 
     def run(block: pa.Table, frequent: pa.Table) -> pa.Table:
-        wanted = np.sort(np.frombuffer(b"".join(frequent["prints"].to_pylist()), np.uint64))
+        own = [np.frombuffer(x, np.uint32) | np.uint64(bucket << 32) for bucket, x in zip(frequent["bucket"].to_pylist(), frequent["prints"].to_pylist())]
+        wanted = np.sort(np.concatenate([*own, np.zeros(0, np.uint64)]))
         wanted = np.append(wanted, wanted[-1:])
         found = [pa.table({"lang": [], "size": [], "phrase": [], "n": []}, COUNTS)]
         for lang, words in by_language(block):
             numbers, known = words.numbers()
             sizes, phrases, counts = [np.zeros(1, np.int32)], [pa.array([""], pa.large_string())], [np.array([len(numbers)])]
-            for n, at, prints in words.fingerprints(longest, lang):
+            for n, at, prints in words.fingerprints(longest, lang, buckets):
                 if len(wanted):
                     at = at[wanted[np.searchsorted(wanted[:-1], prints)] == prints]
                     same = pa.table({f"w{k}": numbers[at + k] for k in range(n)}).group_by([f"w{k}" for k in range(n)], use_threads=False).aggregate([([], "count_all")])
@@ -198,9 +203,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 10, longest: int = 3, tex
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.concat(text, F.lit("\n")).alias("text")).filter("text is not null")
     blocks = cut_lineage(map_batches(rows, number_blocks, "lang string, text string, block long"), spark, "phrases")
     buckets = max(1, blocks.select("block").distinct().count())
-    packed = map_batches(blocks, fingerprint_blocks(longest, buckets), "bucket int, block long, prints binary, counts binary")
-    frequent = packed.groupBy("bucket").applyInArrow(frequent_prints(min_count), "block long, prints binary")
-    counted = blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(count_frequent(longest), "lang string, size int, phrase string, n long")
+    packed = map_batches(blocks, fingerprint_blocks(longest, min_count, buckets), "bucket long, block long, prints binary, counts binary")
+    frequent = packed.groupBy("bucket").applyInArrow(frequent_prints(min_count), "bucket long, block long, prints binary")
+    counted = blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(count_frequent(longest, buckets), "lang string, size int, phrase string, n long")
     total = counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return cut_lineage(total.filter((F.col("n") >= min_count) | (F.col("size") == 0)), spark, "phrases")
 

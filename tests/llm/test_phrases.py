@@ -63,7 +63,7 @@ def test_colliding_fingerprints_do_no_harm(spark, rows):
         one, other = one + other, other + one
     data = np.frombuffer(f"{one} {other}".encode(), np.uint8)
     found = phrases.Words(data)
-    assert len(set(next(found.fingerprints(1, "en"))[2].tolist())) == 1
+    assert len(set(next(found.fingerprints(1, "en", 3))[2].tolist())) == 1
     mixed = [(i, one if i % 3 else other, "en") for i in range(12)]
     df = spark.createDataFrame([(*r, "x", "x", "x") for r in mixed], SCHEMA)
     assert {(r.phrase, r.n) for r in phrases.frequent_phrases(df, 5).filter("size = 1").collect()} == {(one, 8)}
