@@ -18,7 +18,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -48,6 +47,42 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+#: Stands for the end of a word; no word that is encoded by ranks holds it.
+END = "\x01"
+
+
+def letter_bytes() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable Latin-1 ones for
+    themselves, the 256th character and those after it for the other bytes in turn."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class RankedWords:
+    """Ids of single words under merges that mark the end of a word, many words in one call.
+
+    The end is a byte of its own here, which joins the byte before it first of all."""
+
+    def __init__(self, model: dict):
+        import tiktoken
+
+        suffix, letters = model["end_of_word_suffix"], letter_bytes()
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        tokens = dict.fromkeys([*letters, *(c + suffix for c in letters), *map("".join, merges)])
+        raw = [bytes(map(letters.get, t.removesuffix(suffix))) + (END.encode() if t.endswith(suffix) else b"") for t in tokens]
+        self.ids = np.array([model["vocab"][t] for t in tokens], "<u4")
+        self.last = np.array([t.endswith(suffix) for t in tokens])
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks={t: i for i, t in enumerate(raw)}, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        ranks = self.encoding.encode_to_numpy(END.join(words) + END)
+        ids, ends = self.ids[ranks].tobytes(), (4 * np.flatnonzero(self.last[ranks]) + 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class WordEncoder:
     """Ids or token counts of texts under one tokenizers file (its JSON text)."""
 
@@ -58,6 +93,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
+        self.ranked = RankedWords(parts["model"]) if parts["model"].get("end_of_word_suffix") else None
         parts["normalizer"] = None
         self.model = Tokenizer.from_str(json.dumps(parts))
         self.model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -83,8 +119,11 @@ class WordEncoder:
             self.stems.clear()
             stems = {m[1] for m in split if m}
         stems = list(stems)
-        found = self.model.encode_batch_fast(stems, add_special_tokens=False)
-        self.stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(stems, found))
+        if self.ranked:
+            self.stems.update(zip(stems, self.ranked.encode(stems)))
+        else:
+            found = self.model.encode_batch_fast(stems, add_special_tokens=False)
+            self.stems.update((w, array("I", e.ids).tobytes()) for w, e in zip(stems, found))
         others = list({m[2] if m else w for m, w in zip(split, new)})
         rest = dict(zip(others, self._full(others)))
         return [self.stems[m[1]] + rest[m[2]] if m else rest[w] for m, w in zip(split, new)]
@@ -130,18 +169,32 @@ class RankEncoder:
     Words are split as the vocabulary's training did. The end mark's string inside a text is
     that token, whose id follows the last rank."""
 
+    END_MARK = "<|endoftext|>"
+    #: The splitting pattern can't take much longer runs of white space than this.
+    LONG_RUN = re.compile(f"[{WHITE}]{{100000,}}")
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
     def __init__(self, definition: str):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={self.END_MARK: len(ranks)})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def _pieces(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of a text, long runs of white space apart. A run is one word, but for its last
+        character if more text follows (the end mark is no text)."""
+        start = 0
+        for run in self.LONG_RUN.finditer(text) if len(text) >= 100_000 else ():
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.END_MARK, run.end()))
+            yield self.encoding.encode_to_numpy(text[start : run.start()], allowed_special="all")
+            yield self.unsplit.encode_to_numpy(text[run.start() : end])
+            start = end
+        yield self.encoding.encode_to_numpy(text[start:], allowed_special="all")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        ids = partial(self.encoding.encode_to_numpy, allowed_special="all")
-        return [b"".join(ids(part).astype("<u4").tobytes() for part in safe_parts(t)) if t else b"" for t in texts]
+        return [b"".join(ids.astype("<u4").tobytes() for part in safe_parts(t) for ids in self._pieces(part)) if t else b"" for t in texts]
 
 
 _encoders: dict[int, WordEncoder | RankEncoder] = {}
