@@ -4,13 +4,21 @@ import datetime as dt
 import random
 from collections import defaultdict
 from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cotrade.functions.text import plain_decimal
+from cotrade.functions.text import plain_decimal, register_date
+from cotrade.operators.amendments import link_amendments
+from cotrade.operators.bursts import unusual_buying
+from cotrade.operators.circles import circles
+from cotrade.operators.fi import revision_changes
 from cotrade.operators.holdings import realised_gains
 from cotrade.operators.leaders import insider_leaders
 from cotrade.operators.price_clusters import tight_clusters
+from cotrade.operators.register_history import TRADE, register_validity
 from cotrade.operators.us import with_us_keys
 from cotrade.sources.tables import US_TRADE_COLUMNS
 
@@ -103,3 +111,99 @@ def test_leaders(trades, max_days, min_issuers):
                 want[a, b] = (len(leads), len(lags), gaps.count(0), pytest.approx(sum(leads) / len(leads)))
     got = insider_leaders(trades, max_days, min_issuers).collect()
     assert {(r.leader, r.follower): tuple(r)[2:] for r in got} == want and len(got) == len(want) > 0
+
+
+@pytest.mark.parametrize("min_groups", [2, 3])
+def test_circles(spark, min_groups):
+    rng = random.Random(2)
+    groups = {g: rng.sample("ABCDEFGH", rng.randint(1, 5)) + ["Z"] * (rng.random() < 0.8) for g in range(40)}
+    groups |= {100 + g: [f"m{i}" for i in range(30)] + [f"x{g}"] for g in range(3)}  # 30 who act together
+    want = set()
+    # what any groups have in common, step by step
+    found = {frozenset(m) for m in groups.values()}
+    while more := {a & b for a, b in combinations(found, 2)} - found:
+        found |= more
+    for parties in found:
+        common = tuple(sorted(g for g, m in groups.items() if parties <= set(m)))
+        if len(parties) > 1 and len(common) >= min_groups:
+            want.add((tuple(sorted(parties)), common))
+    rows = [(g, p) for g, m in groups.items() for p in m] + [(1, None), (None, "A"), (3, groups[3][0])]
+    got = circles(spark.createDataFrame(rows, "g int, party string"), ["g"], min_groups).collect()
+    assert {(tuple(r.parties), tuple(sorted(c.g for c in r.common))) for r in got} == want and len(got) == len(want)
+
+
+def test_bursts_are_found_and_shuffled_dates_are_not(spark):
+    rng = random.Random(4)
+    days = [dt.date(2025, 3, 3) + dt.timedelta(i) for i in range(50)]
+    rows = [(f"i{i}", str(rng.choice(days)), f"f{i}-{k}") for i in range(300) for k in range(12)]
+    rows += [("burst", str(days[i]), f"b{i}") for i in (2, 9, 30, 41)] + [("burst", str(days[20 + k % 3]), f"c{k}") for k in range(8)]
+    rows += [("even", str(d), f"e{d}") for d in days] + [("once", str(days[0]), "o"), ("even", "soon", "x"), (None, str(days[1]), "y")]
+    df = spark.createDataFrame(rows + rows[:9], "issuer string, filing_date string, accession_url string").withColumns(
+        {"buyer": F.lit("A"), "transaction_code": F.lit("P")})
+    got = {r.issuer: r for r in unusual_buying(df.union(df.withColumn("buyer", F.lit("B")))).collect()}
+    b = got.pop("burst")
+    assert (b.window_start, b.window_end, b.purchases, b.total, b.expected) == (days[20], days[22], 8, 12, 12 * 3 / 50) and b.p_value < 0.001
+    e = got.pop("even")
+    assert (e.window_start, e.window_end, e.purchases, e.score, e.p_value) == (days[0], days[0], 1, 0.0, 1.0)
+    assert len(got) == 300
+    alarms = np.mean([r.p_value < 0.05 for r in got.values()])
+    assert alarms < 0.1
+
+
+def test_chance_of_two_purchases(spark):
+    """Two purchases on n days fall on one day with a chance of 1 in n."""
+    rows = [("a", f"2025-03-{d:02}", f"f{d // 9}") for d in (3, 3)] + [("b", f"2025-03-{d:02}", f"g{d}") for d in range(1, 11)]
+    rows += [("a", "2025-03-03", "f9")]
+    df = spark.createDataFrame(rows, "issuer string, filing_date string, accession_url string").withColumn("buyer", F.lit("A"))
+    got = {r.issuer: r for r in unusual_buying(df).collect()}["a"]
+    assert (got.purchases, got.total) == (2, 2) and got.p_value == pytest.approx(0.1, abs=0.01)
+
+
+def test_register_as_of(spark):
+    rng = random.Random(6)
+    rows = [(i, f"2025-03-{rng.randint(1, 9):02}" if rng.random() < 0.95 else "?", rng.choice("XY"), rng.choice(["Eva", None]), None, "S", "2025-03-01",
+             rng.choice(["Köp", "Köp", "Sale"]), rng.choice(["1", "1,0", "2", None]), "5", rng.choice(["Revised", " notification", "History", "HISTORY", None, "Notification"]))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "line_no long, pub_date string, issuer string, pdmr string, isin string, instrument string, tx_date string, nature string, price string, volume string, status string")
+    pub = {r.line_no: r.d for r in df.select("line_no", register_date("pub_date").alias("d")).collect()}
+    rows = {r.line_no: r for r in df.collect()}
+    history = lambda r: (r.status or "").strip().lower() == "history"
+    ends = defaultdict(list)
+    for p in revision_changes(df).collect():
+        if history(rows[p.original_line_no]) or not (p.price_changed or p.volume_changed):
+            ends[p.original_line_no].append(pub[p.revision_line_no])
+    for a in rows.values():
+        for b in rows.values():
+            if history(a) and history(b) and pub[a.line_no] and pub[b.line_no] and pub[b.line_no] > pub[a.line_no] and all(a[k] == b[k] for k in TRADE):
+                ends[a.line_no].append(pub[b.line_no])
+    want = {}
+    for n, r in rows.items():
+        until = min(ends[n], default=None)
+        if pub[n] and until != pub[n] and not (history(r) and until is None):
+            want[n] = (r.issuer, r.pdmr, r.status, pub[n], until)
+    assert {r.line_no: tuple(r)[1:] for r in register_validity(df).collect()} == want
+    day = dt.date(2025, 3, 5)
+    assert {r.line_no for r in register_validity(df, day).collect()} == {n for n, r in want.items() if r[3] <= day and (r[4] is None or r[4] > day)}
+
+
+def test_chain_of_amendments(spark):
+    """Made-up filings: an original, its amendment, an amendment of that, and strangers."""
+    day = lambda d: dt.date(2025, 3, d)
+    trade = lambda d, price, code="P": (1, code, f"2025-03-{d:02}", "100", price, [])
+    filings = [
+        ("a/1.txt", "7", "4", day(3), [(1, "Ann", "1")], [trade(1, "10"), trade(2, "11")]),
+        ("a/2.txt", "7", "4/A", day(5), [(1, " ann ", "1"), (2, "Bob", "0")], [trade(1, "10"), trade(2, "12")]),
+        ("a/3.txt", "7", "4/A", day(9), [(1, "Ann", "1")], [trade(1, "10"), trade(2, "12"), trade(2, "5", "S")]),
+        ("a/4.txt", "7", "4", day(4), [(1, "Cy", "1")], [trade(1, "10"), trade(2, "11")]),
+        ("a/5.txt", "8", "4/A", day(9), [(1, "Ann", "1")], [trade(1, "10")]),
+        ("a/6.txt", "7", "4", day(20), [(1, "Ann", "1")], [trade(1, "10"), trade(2, "12")]),
+    ]
+    schema = ("txt_path string, cik string, form_type string, date_filed date, owners array<struct<owner_pos:int,name:string,raw_flag:string>>, "
+              "transactions array<struct<tx_pos:int,code:string,tx_date:string,shares:string,price:string,footnote_ids:array<string>>>")
+    got = {r.amendment_url: r for r in link_amendments(spark.createDataFrame(filings + filings[:2], schema), "").collect()}
+    assert got.keys() == {"a/2", "a/3", "a/5"}
+    first, second, lost = (got[k] for k in ("a/2", "a/3", "a/5"))
+    assert (first.corrects_url, first.original_url, first.shared) == ("a/1", "a/1", 2)
+    assert [t.price for t in first.added] == ["12"] and [t.price for t in first.removed] == ["11"]
+    assert (second.corrects_url, second.original_url) == ("a/2", "a/1") and [t.code for t in second.added] == ["S"] and second.removed == []
+    assert (lost.corrects_url, lost.original_url, lost.added) == (None, None, None)
