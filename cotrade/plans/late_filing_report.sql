@@ -5,7 +5,7 @@ WITH u AS (
          CASE WHEN upper(regexp_replace(transaction_code, '^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$', '', 'g')) IN ('P', 'A', 'C') THEN 'buy' WHEN upper(regexp_replace(transaction_code, '^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$', '', 'g')) IN ('S', 'D', 'F') THEN 'sell' ELSE 'none' END AS dir
   FROM us_trades
 )
-SELECT accession_url, buyer, t_date AS trade_date, transaction_code, f_date AS filing_date,
-       CAST(f_date - t_date AS INTEGER) AS lag_days, count(*) AS rows
+SELECT accession_url, buyer, t_date AS trade_date, transaction_code, min(f_date) AS filing_date,
+       CAST(min(f_date) - t_date AS INTEGER) AS lag_days, count(*) AS rows
 FROM u WHERE t_date IS NOT NULL AND f_date IS NOT NULL AND f_date - t_date > 2
-GROUP BY accession_url, buyer, t_date, transaction_code, f_date
+GROUP BY accession_url, buyer, t_date, transaction_code

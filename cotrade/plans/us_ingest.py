@@ -102,9 +102,10 @@ def ingest_counts_of(view: DataFrame, days: int | None = None, as_of=None, codes
         F.col("index_day").alias("day"),
         F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
         F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"))
-    return full.rollup("day").agg(F.sum("parsed").cast("bigint").alias("parsed"),
+    # a row without a day gives a total where there are no days
+    return full.union(view.sparkSession.sql("select date(null), 0L, 0L")).rollup("day").agg(F.sum("parsed").cast("bigint").alias("parsed"),
                                   F.sum("kept").cast("bigint").alias("kept"),
-                                  F.grouping("day").alias("_g")).select(
+                                  F.grouping("day").alias("_g")).filter("_g = 1 or day is not null").select(
         F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.lit("day")).alias("level"),
         "day", "parsed", "kept")
 

@@ -93,10 +93,7 @@ def extract_note_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fetch_id", F.lit("remarks").alias("source"), F.lit(None).cast("string").alias("footnote_id"),
         F.col("remarks").alias("text"))
     texts = notes.unionByName(remarks)
-    p = note_price(F.col("text"))
-    return texts.select("fetch_id", "source", "footnote_id", p["price"].alias("price"),
-                        p["price_min"].alias("price_min"), p["price_max"].alias("price_max"),
-                        p["rule"].alias("rule"))
+    return texts.select("fetch_id", "source", "footnote_id", F.inline(F.array(note_price("text"))))
 
 
 def backfill_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

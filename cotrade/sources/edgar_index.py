@@ -72,8 +72,8 @@ def scan_filing_index(decoded: DataFrame) -> DataFrame:
 
     The first field is the form type, the last three are CIK, filing date and path, and
     whatever lies between them is the company name."""
-    lines = decoded.select("fetch_id", "day", F.explode(F.split("text", "\n")).alias("line"))
-    fields = lines.select("fetch_id", "day", F.split(F.regexp_replace("line", r"\s+$", ""), " {2,}").alias("f"))
+    lines = decoded.select("fetch_id", "day", F.explode(F.split("text", "\n")).alias("line")).withColumn("line", F.regexp_replace("line", r"\s+$", ""))
+    fields = lines.select("fetch_id", "day", "line", F.split("line", " {2,}").alias("f"))
 
     def last(k: int):
         return F.get("f", F.size("f") - k)
@@ -83,7 +83,8 @@ def scan_filing_index(decoded: DataFrame) -> DataFrame:
     return wanted.select(
         "fetch_id",
         last(3).alias("cik"),
-        strip_ws(F.array_join(F.slice("f", F.lit(2), F.size("f") - 4), "  ")).alias("company_name"),
+        # as it stands in the line, with its own spaces
+        strip_ws(F.regexp_extract("line", r"(?s)^\S+(.*?)(?: {2,}\S+){3}$", 1)).alias("company_name"),
         F.get("f", F.lit(0)).alias("form_type"),
         F.try_to_date(last(2), "yyyyMMdd").alias("date_filed"),
         last(1).alias("txt_path"),

@@ -23,6 +23,9 @@ def one_col(spark, values, expr, typ="string"):
     ("No consideration.", None, None, None, None),
     ("Prices ranged from $38.28 to $38.67, inclusive.", 38.475, 38.28, 38.67, "range"),
     ("Weighted average purchase price of $5.10", 5.1, None, None, "average"),
+    ("from $ 5 to $6", 5.5, 5.0, 6.0, "range"),
+    ("from $$5 to $ $6", 5.0, None, None, "first"),
+    ("at 4, from 1,000.5 TO 2,000", 1500.25, 1000.5, 2000.0, "range"),
     (None, None, None, None, None),
 ])
 def test_note_price_rules(spark, text, price, lo, hi, rule):

@@ -1,11 +1,13 @@
 """Rows, columns and documents that must not get lost."""
 
 from cotrade.functions.parties import owner_class
-from cotrade.operators.reports import owner_name_clusters
+from cotrade.operators.reports import late_filing_report, owner_name_clusters, weekly_insider_rollup
 from cotrade.plans.us_flagging import write_flag_us
+from cotrade.plans.us_ingest import ingest_counts_of
 from cotrade.sources.edgar_index import scan_filing_index
+from cotrade.sources.landing import VIEW_DDL
 from cotrade.sources.ownership import parse_ownership_xml
-from cotrade.sources.tables import CSV_OPTIONS, guard_output, new_work_path, write_trades_csv
+from cotrade.sources.tables import CSV_OPTIONS, US_TRADE_COLUMNS, guard_output, new_work_path, write_trades_csv
 
 import pytest
 
@@ -49,3 +51,24 @@ def test_output_may_not_lie_in_or_around_an_input(spark):
         with pytest.raises(ValueError):
             guard_output(spark, out, "/data/x/")
     guard_output(spark, "/data/xy", "/data/x")
+
+
+def test_company_names_keep_their_spaces(spark):
+    line = "4/A       ACME   CORP    X      1234567   20250602    edgar/data/1234567/0001234567-25-000001.txt"
+    decoded = spark.createDataFrame([(1, line + "\n4  1234567  20250602  edgar/data/1234567/0001234567-25-000001.txt")], "fetch_id long, text string")
+    decoded = decoded.selectExpr("fetch_id", "'u' url", "date'2025-06-02' day", "text")
+    assert [(r.company_name, r.form_type) for r in scan_filing_index(decoded).collect()] == [("ACME   CORP    X", "4/A")]
+
+
+def test_no_rows_still_have_a_total(spark):
+    none = spark.createDataFrame([], ", ".join(f"{c} string" for c in US_TRADE_COLUMNS))
+    assert [tuple(r) for r in weekly_insider_rollup(none).collect()] == [("total", None, None, 0, 0)]
+    landed = spark.createDataFrame([], VIEW_DDL)
+    assert [tuple(r) for r in ingest_counts_of(landed).collect()] == [("total", None, 0, 0)]
+
+
+def test_a_trade_filed_on_two_dates_is_late_once(spark):
+    rows = [("f", "A", "2025-03-01", day, "P") for day in ("2025-03-09", "2025-03-05", "2025-03-02")]
+    df = spark.createDataFrame(rows, "accession_url string, buyer string, trade_date string, filing_date string, transaction_code string")
+    df = df.selectExpr("*", "'i' issuer", "'5' price", "'1' shares")
+    assert [(str(r.filing_date), r.lag_days, r["rows"]) for r in late_filing_report(df).collect()] == [("2025-03-05", 4, 2)]
