@@ -2,11 +2,14 @@
 
 UTF-8 bytes are mapped to 64 classes, so an n-gram of four symbols fits in 24 bits. That
 bounds a model whatever the corpus: at most 2**24 n-grams for each group. Spark counts the
-n-grams over all texts; the models are computed from the counts and sent to the tasks,
-where n-grams are found by binary search in a sorted array of their codes."""
+n-grams over all texts, and each group's model is computed from its counts in a task of its own. The
+finished models go to the tasks that score texts a few groups at a time, so there may be any number of
+groups. N-grams are found by binary search in a sorted array of their codes."""
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotrade.llm.batches import byte_offsets, map_batches, slices_by_bytes
+from cotrade.llm.batches import byte_offsets, map_batches, prepare, slices_by_bytes
+from cotrade.sources.tables import cut_lineage
 
 SYMBOL_BITS = 6
 SYMBOLS = 1 << SYMBOL_BITS
 ORDER = 4
 BLOCK = 1 << 18
-#: More groups than this end the job: their models would no longer be small.
-MAX_GROUPS = 64
+#: Groups whose models are held in memory together, at a few megabytes each.
+GROUPS_AT_ONCE = 32
 
 
 def letter_classes() -> np.ndarray:
@@ -124,10 +128,10 @@ class KneserNey:
         context = codes >> SYMBOL_BITS
         total = np.bincount(context, counts, minlength=SYMBOLS ** (ORDER - 1))
         saved = np.bincount(context, off, minlength=len(total))
-        self.backoff = np.where(total > 0, saved / np.maximum(total, 1), 1.0)
-        self.lower = lower
-        self.codes = codes
-        self.seen = (counts - off) / total[context] + self.backoff[context] * lower[codes & len(lower) - 1]
+        backoff = np.where(total > 0, saved / np.maximum(total, 1), 1.0)
+        seen = (counts - off) / total[context] + backoff[context] * lower[codes & len(lower) - 1]
+        self.codes = codes.astype(np.int32)
+        self.backoff, self.lower, self.seen = (x.astype(np.float32) for x in (backoff, lower, seen))
 
     @staticmethod
     def _mix(counts: np.ndarray, lower: np.ndarray, modified: bool) -> np.ndarray:
@@ -147,17 +151,12 @@ class KneserNey:
 
 
 class NgramModels:
-    """The models of all groups, with the n-grams that any of them knows in one sorted array."""
-
-    def __init__(self, counts, modified: bool):
-        """counts: a pandas frame of group_key, code and n."""
-        self.groups = sorted(counts["group_key"].unique())
-        self.models = []
-        for name in self.groups:
-            mine = counts[counts["group_key"] == name].sort_values("code")
-            self.models.append(KneserNey(mine["code"].to_numpy(np.int64), mine["n"].to_numpy(np.int64), modified))
-        self.codes = np.unique(counts["code"].to_numpy(np.int32))
-        table = [m.log_probability(self.codes.astype(np.int64)) for m in self.models]
+    """The models of some groups, with the n-grams that any of them knows in one sorted array."""
+
+    def __init__(self, models: dict[str, KneserNey]):
+        self.groups, self.models = list(models), list(models.values())
+        self.codes = np.unique(np.concatenate([np.zeros(0, np.int32), *(m.codes for m in self.models)]))
+        table = [m.log_probability(self.codes) for m in self.models]
         self.table = np.column_stack(table).astype(np.float32) if table else np.zeros((0, 0), np.float32)
 
     def _rows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +168,7 @@ class NgramModels:
         at, new = self._rows(codes)
         found = self.table[at]
         for k, model in enumerate(self.models if len(new) else []):
-            found[new, k] = model.log_probability(codes[new].astype(np.int64))
+            found[new, k] = model.log_probability(codes[new])
         return -found
 
     def own_bits(self, codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -178,16 +177,25 @@ class NgramModels:
         found = self.table[at, groups]
         for k, model in enumerate(self.models if len(new) else []):
             mine = new[groups[new] == k]
-            found[mine] = model.log_probability(codes[mine].astype(np.int64))
+            found[mine] = model.log_probability(codes[mine])
         return -found
 
 
-def fit_models(counts: DataFrame, modified: bool) -> NgramModels:
-    """Models from the counts of count_ngrams. Their size is bounded by the number of codes."""
-    groups = counts.select("group_key").distinct().limit(MAX_GROUPS + 1).count()
-    if groups > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups of texts; give models to fewer")
-    return NgramModels(counts.toPandas(), modified)
+def fit_models(counts: DataFrame, modified: bool) -> Iterator[NgramModels]:
+    """Models from the counts of count_ngrams, GROUPS_AT_ONCE groups at a time in the order of their names;
+    without any group, one set of none."""
+
+    def fit(key: tuple[pa.Scalar, ...], mine: pa.Table) -> pa.Table:
+        mine = mine.select(["code", "n"]).sort_by("code")
+        model = KneserNey(mine["code"].to_numpy(), mine["n"].to_numpy(), modified)
+        return pa.table({"group_key": pa.array([key[0].as_py()], pa.string()), "model": pa.array([zlib.compress(pickle.dumps(model), 1)], pa.binary())})
+
+    prepare(counts.sparkSession)
+    fitted = cut_lineage(counts.groupBy("group_key").applyInArrow(fit, "group_key string, model binary"), counts.sparkSession, "models")
+    names = sorted(row[0] for row in fitted.select("group_key").collect())
+    for start in range(0, max(1, len(names)), GROUPS_AT_ONCE):
+        rows = fitted.filter(F.col("group_key").isin(names[start : start + GROUPS_AT_ONCE])).collect()
+        yield NgramModels({row.group_key: pickle.loads(zlib.decompress(row.model)) for row in sorted(rows)})
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

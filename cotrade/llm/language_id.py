@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,25 +31,14 @@ BEYOND = 4.0
 LONGEST = 11
 
 
-def identify(docs: DataFrame, learn: Column, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
-    """Adds lang_pred, score, bits_per_symbol and rejected to every row, replacing columns of
-    those names. Models and limits learn from the rows where `learn` holds and `language` is not null.
-
-    score is the share of the chosen language if each of the text's n-grams counts for one
-    symbol's worth of evidence. Null texts and texts without a letter are `und` with score 0
-    and rejected, as is every text if there is nothing to learn from. `keep` names the
-    columns to carry, by default all."""
-    spark, classes = docs.sparkSession, letter_classes()
-    print_of = F.xxhash64(F.col(text).cast("string"))
-    labelled = F.coalesce(learn, F.lit(False)) & F.col(language).isNotNull()
-    sets_limits = labelled & (F.pmod(print_of, F.lit(LIMIT_PART)) == 0)
-    taught = docs.filter(labelled & ~sets_limits)
-    models = fit_models(count_ngrams(taught, F.col(language), F.col(text), classes), modified=False)
-    shared = spark.sparkContext.broadcast(models)
+def name_with(shared: Broadcast, classes: np.ndarray):
+    """A function giving each text's best language of those in `shared`, its bits, the second best's, the weight
+    of all against the best and the text's symbols. Texts without a letter have no language."""
+    kind = pa.struct({"lang": pa.string(), "bits": pa.float64(), "second": pa.float64(), "weight": pa.float64(), "length": pa.float64()})
 
     def name(texts: pa.Array) -> pa.Array:
         fitted = shared.value
-        out = [pa.array([], kind_of_found)]
+        out = [pa.array([], kind)]
         for part in slices_by_bytes(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             data, offsets = byte_offsets(part.column("text"))
             bits, length = np.zeros((part.num_rows, len(fitted.groups))), np.zeros(part.num_rows)
@@ -57,23 +47,55 @@ def identify(docs: DataFrame, learn: Column, text: str = "text", language: str =
                 told = (codes & SYMBOLS * SYMBOLS - 1) > 0
                 bits += sums_between(fitted.bits(codes) * told[:, None], bounds)
                 length += sums_between(told, bounds)
-            known = np.array([bool(fitted.groups) and t is not None and any(map(str.isalpha, t)) for t in part.column("text").to_pylist()], bool)
+            known = [bool(fitted.groups) and t is not None and any(map(str.isalpha, t)) for t in part.column("text").to_pylist()]
             best = bits.argmin(axis=1) if fitted.groups else np.zeros(part.num_rows, np.int64)
             lowest = bits.min(axis=1, initial=np.inf, keepdims=True) if fitted.groups else np.zeros((part.num_rows, 1))
             second = np.partition(bits, 1, axis=1)[:, 1] if len(fitted.groups) > 1 else np.full(part.num_rows, np.nan)
-            score = 1 / np.maximum(np.exp2(np.maximum(-(bits - lowest) / ORDER, -1000)).sum(axis=1), 1)
-            names = [fitted.groups[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist())]
+            weight = np.exp2(np.maximum(-(bits - lowest) / ORDER, -1000)).sum(axis=1)
+            names = [fitted.groups[b] if k else None for b, k in zip(best.tolist(), known)]
             out.append(pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(lowest[:, 0] / np.maximum(length, 1)),
-                 pa.array((second - lowest[:, 0]) / np.maximum(length, 1), from_pandas=True), pa.array(length)], list(found)))
+                [pa.array(names, pa.string()), pa.array(lowest[:, 0]), pa.array(second, from_pandas=True), pa.array(weight), pa.array(length)], fields=list(kind)))
         return pa.concat_arrays(out)
 
-    found = {"lang_pred": pa.string(), "score": pa.float64(), "bits_per_symbol": pa.float64(), "_lead": pa.float64(), "_length": pa.float64()}
-    kind_of_found = pa.struct(found)
-    named = add_column(docs, "_found", name, "struct<lang_pred: string, score: double, bits_per_symbol: double, _lead: double, _length: double>", F.col(text).cast("string"))
-    carried = [c for c in keep or docs.columns if c not in (*found, "rejected")]
-    right = sets_limits & (F.col("_found.lang_pred") == F.col(language).cast("string"))
-    named = cut_lineage(named.select(*carried, "_found.*", F.when(right, print_of).alias("_print")), spark, "languages")
+    return name
+
+
+def nearer(a: Column, b: Column) -> Column:
+    """What name_with finds under two sets of models, put together."""
+    bits = F.least(a["bits"], b["bits"])
+    weight = sum(x["weight"] * F.pow(F.lit(2.0), F.greatest((bits - x["bits"]) / ORDER, F.lit(-1000.0))) for x in (a, b))
+    return F.struct(F.when(b["bits"] < a["bits"], b["lang"]).otherwise(a["lang"]).alias("lang"), bits.alias("bits"),
+                    F.least(F.greatest(a["bits"], b["bits"]), a["second"], b["second"]).alias("second"), weight.alias("weight"), a["length"].alias("length"))
+
+
+def identify(docs: DataFrame, learn: Column, text: str = "text", language: str = "lang", keep: list[str] | None = None) -> DataFrame:
+    """Adds lang_pred, score, bits_per_symbol and rejected to every row, replacing columns of
+    those names. Models and limits learn from the rows where `learn` holds and `language` is not null.
+
+    score is the share of the chosen language if each of the text's n-grams counts for one
+    symbol's worth of evidence. Null texts and texts without a letter are `und` with score 0
+    and rejected, as is every text if there is nothing to learn from. `keep` names the
+    columns to carry, by default all."""
+    spark, classes = docs.sparkSession, letter_classes()
+    print_of = F.xxhash64(F.col(text).cast("string"))
+    labelled = F.coalesce(learn, F.lit(False)) & F.col(language).isNotNull()
+    sets_limits = labelled & (F.pmod(print_of, F.lit(LIMIT_PART)) == 0)
+    taught = docs.filter(labelled & ~sets_limits)
+    named, found = docs, []
+    for models in fit_models(count_ngrams(taught, F.col(language), F.col(text), classes), modified=False):
+        found.append(f"_found{len(found)}")
+        name = name_with(spark.sparkContext.broadcast(models), classes)
+        named = add_column(named, found[-1], name, "struct<lang: string, bits: double, second: double, weight: double, length: double>", F.col(text).cast("string"))
+    best = F.aggregate(F.array(*found[1:]), F.col(found[0]), nearer) if found[1:] else F.col(found[0])
+    named = named.withColumn("_best", best)
+    per_symbol = lambda bits: bits / F.greatest("_best.length", F.lit(1.0))
+    made = {
+        "lang_pred": F.coalesce("_best.lang", F.lit(UNKNOWN)), "score": F.when(F.col("_best.lang").isNull(), 0.0).otherwise(1 / F.greatest("_best.weight", F.lit(1.0))),
+        "bits_per_symbol": per_symbol(F.col("_best.bits")), "_lead": per_symbol(F.col("_best.second") - F.col("_best.bits")), "_length": F.col("_best.length"),
+    }
+    carried = [c for c in keep or docs.columns if c not in (*made, "rejected")]
+    right = sets_limits & (made["lang_pred"] == F.col(language).cast("string"))
+    named = cut_lineage(named.select(*carried, *[c.alias(n) for n, c in made.items()], F.when(right, print_of).alias("_print")), spark, "languages")
     named = named.withColumn("_size", F.least(F.floor(F.log2(F.greatest("_length", F.lit(1)))), F.lit(LONGEST)))
     return with_limits(named).withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_SCORE) | F.coalesce(
         (F.col("bits_per_symbol") > F.col("_most")) | (F.col("_lead") < F.col("_least")), F.lit(False))).drop("_lead", "_length", "_print", "_size", "_most", "_least")
