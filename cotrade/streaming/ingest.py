@@ -34,7 +34,7 @@ def run_response_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: s
     reader = spark.readStream.schema(RESPONSES_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    docs = own.ownership_docs(landed_view(reader.parquet(landing_dir)))
+    docs = own.ownership_docs(landed_view(reader.parquet(landing_dir), kinds=("document",)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
