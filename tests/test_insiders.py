@@ -17,6 +17,7 @@ from cotrade.operators.circles import circles
 from cotrade.operators.fi import revision_changes
 from cotrade.operators.holdings import realised_gains
 from cotrade.operators.leaders import insider_leaders
+from cotrade.operators.misspellings import misspelt_names
 from cotrade.operators.price_clusters import tight_clusters
 from cotrade.operators.register_history import TRADE, register_validity
 from cotrade.operators.us import with_us_keys
@@ -207,3 +208,21 @@ def test_chain_of_amendments(spark):
     assert [t.price for t in first.added] == ["12"] and [t.price for t in first.removed] == ["11"]
     assert (second.corrects_url, second.original_url) == ("a/2", "a/1") and [t.code for t in second.added] == ["S"] and second.removed == []
     assert (lost.corrects_url, lost.original_url, lost.added) == (None, None, None)
+
+
+def test_planted_typing_errors_are_found(spark):
+    """Made-up names; half of them also occur once with a letter changed, left out or doubled."""
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n)).title()
+    names = [f"{word(rng.randint(4, 7))} {rng.choice('ABC')}. {word(rng.randint(5, 10))}" for _ in range(400)]
+    planted = {}
+    for name in names[:200]:
+        first, initial, last = name.split()
+        at, kind = rng.randrange(len(last)), rng.randrange(3)
+        wrong = last[:at] + ("q" if last[at].lower() != "q" else "x", "", last[at] * 2)[kind] + last[at + 1:]
+        planted[f"{wrong}, {first} {initial}"] = name
+    other_initials = [n.replace(" A. ", " B. ") for n in names if " A. " in n]
+    df = spark.createDataFrame([(n,) for n in names * 4 + list(planted) + other_initials + [None, "", "Inc"]], "name string")
+    got = {r.name: r.likely_name for r in misspelt_names(df).collect()}
+    assert np.mean([got.get(wrong) == name for wrong, name in planted.items()]) > 0.95
+    assert not set(got) - set(planted)
