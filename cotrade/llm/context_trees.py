@@ -3,21 +3,25 @@
 A byte is eight binary choices. Each choice has a tree of contexts, the bytes before it, and
 every context has a Krichevsky-Trofimov estimate from the choices seen there. Weighting
 mixes the estimates of all depths, by how well each depth describes the training texts as
-a whole. Spark counts contexts over all training texts. A context is kept at a depth if it
-holds at least 1 in 65536 of all bytes, so there are never more than that for each depth,
-however large the corpus; contexts that are not kept are pooled in a leaf beside their siblings.
+a whole. Every context of the training texts counts, however rare, so the model grows with them.
 
-For comparison, texts are also scored by a unigram model over words. Its vocabulary grows
-with the corpus and is never gathered: the frequent words, whose number is bounded in the
-same way, go to every task, and the others are joined."""
+The trees are cut below contexts of two bytes. Tasks weigh the parts below the cut, each part
+whole in one task. Above it are at most 65,536 contexts, which are weighed in one place.
+Both together give the probability of every run of bytes that occurs in a text.
+
+For comparison, texts are also scored by a unigram model over words. Neither model is ever
+gathered whole: the frequent words and runs, whose number is bounded, go to every task, and
+the others are joined."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,14 +31,14 @@ from cotrade.llm.batches import map_batches, remainder, slices_by_bytes
 from cotrade.sources.tables import cut_lineage, read_table
 
 DEPTH = 5
-CONTEXTS = 1 << 16
-FREQUENT_WORDS = 1 << 20
+#: Length of the contexts below which the trees are cut.
+CUT = 2
+#: Bound on the words, and on the runs of bytes, that every task gets.
+FREQUENT = 1 << 20
 END = b"\n"
-#: Entries that a counting task holds before it sends them on.
+#: Entries that a task holds before it sends them on.
 HELD = 1 << 20
 BLOCK = 1 << 20
-#: Binary choices whose estimates are mixed at once.
-CHOICES = 8
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -61,122 +65,185 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(down)
 
 
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the zeros and ones seen at each binary choice: ln of the KT probability of all of
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the zeros and ones seen at binary choices: ln of the KT probability of all of
     them, and the KT probability of a one to come."""
-    zeros, ones = np.moveaxis(counts.astype(np.float64), 2, 0)
     block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
     return block, (ones + 0.5) / (zeros + ones + 1)
 
 
-class ContextTrees:
-    """log10 probabilities of all bytes after each kept context."""
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, symbol: np.ndarray, n: np.ndarray):
-        """Counts of each byte after each kept context. A context is its bytes as one number, the
-        last byte lowest; the empty one must be there if any is."""
-        nodes = np.unique(np.append(depth.astype(np.int64) << 56 | context, 0))
-        counts = np.zeros((len(nodes), 256), np.int64)
-        counts[np.searchsorted(nodes, depth.astype(np.int64) << 56 | context), symbol] = n
-        levels = nodes >> 56
-        bytes_of = nodes & (1 << 56) - 1
-        up = np.maximum(levels - 1, 0)
-        parents = np.searchsorted(nodes, up << 56 | bytes_of & (1 << 8 * up) - 1)
-        by_level = [np.flatnonzero(levels == level) for level in range(int(levels[-1]) + 1)]
-
-        self.next = np.full((len(nodes), 256), -1, np.int32)
-        below = np.arange(1, len(nodes))
-        self.next[parents[below], bytes_of[below] >> 8 * up[below]] = below
-        inner = (self.next >= 0).any(axis=1)
-
-        # a bit has one choice for each value of the bits before it; a few at a time keep the arrays small
-        self.logs = np.zeros((len(nodes), 1), np.float32)
-        for bit in range(8):
-            logs = np.empty((len(nodes), 1 << bit, 2), np.float32)
-            for first in range(0, 1 << bit, CHOICES):
-                some = slice(first, min(first + CHOICES, 1 << bit))
-                follow = counts.reshape(len(nodes), 1 << bit, 2, -1)[:, some].sum(axis=3)
-                one = self._mixed(follow, parents, inner, by_level)
-                logs[:, some, 0] = self.logs[:, some] + np.log10(1 - one)
-                logs[:, some, 1] = self.logs[:, some] + np.log10(one)
-            self.logs = logs.reshape(len(nodes), -1)
-
-    @staticmethod
-    def _mixed(counts: np.ndarray, parents: np.ndarray, inner: np.ndarray, by_level: list) -> np.ndarray:
-        """The weighted probability of a one at each choice, after each context."""
-        # what a context saw in none of its kept longer contexts; nothing is pooled below a leaf
-        pooled = np.where(inner[:, None, None], counts, 0)
-        np.subtract.at(pooled, parents[1:], counts[1:])
-        own, one = _estimate(counts)
-        deeper, pooled_one = _estimate(pooled)
-        share = np.ones_like(own)
-        for at in reversed(by_level):
-            # a context's weighted probability: half its own estimate, half that of its parts
-            weighted = np.where(inner[at, None], np.logaddexp(own[at], deeper[at]) - np.log(2), own[at])
-            share[at] = np.where(inner[at, None], np.exp(own[at] - np.log(2) - weighted), 1.0)
-            if at[0]:
-                np.add.at(deeper, parents[at], weighted)
-        chance, left = share * one, 1 - share
-        for at in by_level[1:]:
-            chance[at] = chance[parents[at]] + left[parents[at]] * chance[at]
-            left[at] *= left[parents[at]]
-        return np.clip(chance + left * pooled_one, 1e-12, 1 - 1e-12)
-
-    def score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 probability of each stretch of a byte_stream."""
-        scores, following, logs = np.zeros(len(starts)), self.next.ravel(), self.logs.ravel()
-        for first in range(DEPTH, len(data), BLOCK):
-            last = min(first + BLOCK, len(data))
-            node = np.zeros(last - first, np.int32)
-            going = np.ones(last - first, bool)
-            for back in range(1, DEPTH + 1):
-                onward = following[(node << 8) + data[first - back : last - back]]
-                going &= onward >= 0
-                node = np.where(going, onward, node)
-            running = np.concatenate(([0], np.cumsum(logs[(node << 8) + data[first:last]], dtype=np.float64)))
-            scores += running[np.clip(ends, first, last) - first] - running[np.clip(starts, first, last) - first]
-        return scores
-
-
-def count_contexts(texts: DataFrame) -> DataFrame:
-    """(code, n) of every run of DEPTH + 1 bytes in the `text`s, end marks included."""
+class Level(NamedTuple):
+    """Binary choices after contexts of one length."""
+
+    #: The context, its nearest byte highest, and in the last 8 bits a one and the byte's bits so far.
+    keys: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    #: ln of the weighted probability of all that was seen.
+    weighted: np.ndarray
+    #: KT probability of a one to come, and its share in the mixture with longer contexts.
+    one: np.ndarray
+    share: np.ndarray
+    #: Where each choice's shorter context is in the next level.
+    up: np.ndarray | None
+
+
+def climb(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, steps: int, weighted: np.ndarray | None = None) -> list[Level]:
+    """Weigh distinct choices and, `steps` times, those after contexts shorter by a byte. The first
+    contexts are the longest, unless `weighted` tells what longer ones make of them."""
+    own, one = _estimate(zeros, ones)
+    share = np.full(len(keys), float(weighted is None))
+    weighted = own if weighted is None else weighted
+    levels = []
+    for _ in range(steps):
+        shorter, up = np.unique(keys >> 16 << 8 | keys & 255, return_inverse=True)
+        levels.append(Level(keys, zeros, ones, weighted, one, share, up))
+        keys = shorter
+        zeros, ones, longer = (np.bincount(up, x, len(keys)) for x in (zeros, ones, weighted))
+        own, one = _estimate(zeros, ones)
+        weighted = np.logaddexp(own, longer) - np.log(2)
+        share = np.exp(own - np.log(2) - weighted)
+    return [*levels, Level(keys, zeros, ones, weighted, one, share, None)]
+
+
+def descend(levels: list[Level]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the choices of the first level: the probability of a one if no longer context is known;
+    otherwise what is settled of it, and the share that longer contexts have in it. Choices never
+    seen after a context get the probability that they have after the longest one where they were."""
+    ends, settled, left = np.array([0.5]), np.array([0.0]), np.array([1.0])
+    for level in reversed(levels):
+        up = np.zeros(len(level.keys), np.int64) if level.up is None else level.up
+        seen, ends, settled, left = level.zeros + level.ones > 0, ends[up], settled[up], left[up]
+        ends = np.where(seen, settled + left * level.one, ends)
+        settled = np.where(seen, settled + left * level.share * level.one, ends)
+        left = np.where(seen, left * (1 - level.share), 0.0)
+    return ends, settled, left
+
+
+def choices(codes: np.ndarray, bit: int, context: int = DEPTH) -> np.ndarray:
+    """The choice that a run's last byte makes at a bit, after the nearest `context` bytes."""
+    return codes >> 8 * (DEPTH + 1 - context) << 8 | 1 << bit | (codes & 255) >> 8 - bit
+
+
+def byte_runs(data: np.ndarray, first: int, last: int) -> np.ndarray:
+    """Each byte with the DEPTH before it as one number: the nearest of those highest, itself lowest."""
+    runs = data[first:last].astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        runs |= data[first - back : last - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+    return runs
+
+
+def inside(starts: np.ndarray, ends: np.ndarray, first: int, last: int) -> np.ndarray:
+    """Which places from first to last lie in a text or are its end mark."""
+    edge = np.zeros(last - first + 1, np.int64)
+    np.add.at(edge, np.clip(starts, first, last) - first, 1)
+    np.add.at(edge, np.clip(ends, first, last) - first, -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """(code, n) of every run of DEPTH + 1 bytes in the `text`s, end marks included. n counts only
+    texts where `learn` holds, so it may be 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        for part in (p for b in batches for p in slices_by_bytes(b, "text")):
-            data, starts, ends = byte_stream([tokens(t) for t in part.column("text").to_pylist()])
-            for first in range(DEPTH, len(data), BLOCK):
-                last = min(first + BLOCK, len(data))
-                run = np.zeros(last - first, np.int64)
-                for back in range(DEPTH, -1, -1):
-                    run = run << 8 | data[first - back : last - back]
-                edge = np.zeros(last - first + 1, np.int64)
-                np.add.at(edge, np.clip(starts, first, last) - first, 1)
-                np.add.at(edge, np.clip(ends, first, last) - first, -1)
-                new, many = np.unique(run[np.cumsum(edge[:-1]) > 0], return_counts=True)
-                every, place = np.unique(np.concatenate((codes, new)), return_inverse=True)
-                n = np.bincount(place, np.concatenate((n, many)), minlength=len(every)).astype(np.int64)
-                codes = every
-                if len(codes) > HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-                    codes, n = codes[:0], n[:0]
+        for batch in batches:
+            for learn in (True, False):
+                for part in slices_by_bytes(batch.filter(pa.array(np.asarray(batch.column("learn")) == learn)), "text"):
+                    data, starts, ends = byte_stream([tokens(t) for t in part.column("text").to_pylist()])
+                    for first in range(DEPTH, len(data), BLOCK):
+                        last = min(first + BLOCK, len(data))
+                        new, many = np.unique(byte_runs(data, first, last)[inside(starts, ends, first, last)], return_counts=True)
+                        every, place = np.unique(np.concatenate((codes, new)), return_inverse=True)
+                        n = np.bincount(place, np.concatenate((n, many * learn)), minlength=len(every)).astype(np.int64)
+                        codes = every
+                        if len(codes) > HELD:
+                            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+                            codes, n = codes[:0], n[:0]
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
-    return map_batches(texts.select("text"), count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    # all runs that share their nearest CUT bytes go to the same task
+    counted = map_batches(texts.select("text", "learn"), count, "code long, n long")
+    counted = counted.withColumn("part", F.shiftright("code", 8 * (DEPTH + 1 - CUT))).repartition("part")
+    return counted.groupBy("part", "code").agg(F.sum("n").alias("n")).select("code", "n").sortWithinPartitions("code")
 
 
-def fit_trees(texts: DataFrame, contexts: int = CONTEXTS) -> ContextTrees:
-    """Context trees of all texts, with at most `contexts` contexts for each depth."""
-    runs = cut_lineage(count_contexts(texts), texts.sparkSession, "contexts")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*[F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * d) - 1).cast("long").alias("mask")) for d in range(DEPTH + 1)])
-    seen = runs.select("code", "n", F.inline(masks))
-    seen = seen.select("depth", F.shiftright("code", 8).bitwiseAND(F.col("mask")).alias("context"), F.col("code").bitwiseAND(255).cast("int").alias("symbol"), "n")
-    after = seen.groupBy("depth", "context", "symbol").agg(F.sum("n").alias("n"))
-    # at most 256 bytes follow a context
-    kept = after.groupBy("depth", "context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("symbol", "n")).alias("after"))
-    found = kept.filter(F.col("all") * contexts >= total).select("depth", "context", F.inline("after")).toPandas()
-    return ContextTrees(*(found[c].to_numpy() for c in ("depth", "context", "symbol", "n")))
+def weigh_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For sorted runs, whole parts at a time: the probability of a one at each bit of the last
+    byte, as far as contexts longer than CUT say. Rows without `ones_ahead` are the choices at the cut."""
+    names = ["code", "n", "ones_ahead", "zeros", "ones", "weighted"]
+
+    def weigh(codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ahead = np.empty((len(codes), 8), np.float32)
+        for bit in range(8):
+            keys, place = np.unique(choices(codes, bit), return_inverse=True)
+            ones = np.bincount(place, n * (codes >> 7 - bit & 1), len(keys))
+            levels = climb(keys, np.bincount(place, n, len(keys)) - ones, ones, DEPTH - CUT)
+            ahead[:, bit] = descend(levels)[0][place]
+            cut = levels[-1]
+            none = [pa.nulls(len(cut.keys), t) for t in (pa.int64(), pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays([pa.array(cut.keys), *none, pa.array(cut.zeros), pa.array(cut.ones), pa.array(cut.weighted)], names)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1, dtype=np.int32) * 8), pa.array(ahead.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n), lists, *[pa.nulls(len(codes), pa.float64())] * 3], names)
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        held.append((batch.column("code").to_numpy(), batch.column("n").to_numpy()))
+        if sum(len(c) for c, _ in held) > HELD:
+            codes, n = map(np.concatenate, zip(*held))
+            part = codes >> 8 * (DEPTH + 1 - CUT)
+            whole = int(np.searchsorted(part, part[-1]))
+            if whole:
+                yield from weigh(codes[:whole], n[:whole])
+            held = [(codes[whole:], n[whole:])]
+    if held:
+        yield from weigh(*map(np.concatenate, zip(*held)))
+
+
+def run_logs(texts: DataFrame) -> DataFrame:
+    """(code, n, log): log10 of the probability of the last byte of every run in the `text`s, learned
+    from those where `learn` holds, and how often the run occurs there."""
+    spark = texts.sparkSession
+    kind = "code long, n long, ones_ahead array<float>, zeros double, ones double, weighted double"
+    weighed = cut_lineage(map_batches(count_runs(texts), weigh_parts, kind), spark, "contexts")
+    # at most 255 choices after each of 65,536 contexts
+    cut = weighed.filter("ones_ahead is null").select("code", "zeros", "ones", "weighted").orderBy("code").toPandas()
+    keys, zeros, ones, weighted = (cut[c].to_numpy() for c in cut)
+    _, settled, left = descend(climb(keys, zeros, ones, CUT, weighted))
+    top = spark.sparkContext.broadcast((keys.astype(np.int32), settled.astype(np.float32), left.astype(np.float32)))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, settled, left = top.value
+        for batch in batches:
+            codes = batch.column("code").to_numpy()
+            ahead = batch.column("ones_ahead").flatten().to_numpy().reshape(-1, 8)
+            log = np.zeros(len(codes))
+            for bit in range(8):
+                at = np.searchsorted(keys, choices(codes, bit, CUT).astype(np.int32))
+                one = np.clip(settled[at].astype(float) + left[at] * ahead[:, bit], 1e-12, 1 - 1e-12)
+                log += np.log10(np.where(codes >> 7 - bit & 1, one, 1 - one))
+            yield pa.RecordBatch.from_arrays([batch.column("code"), batch.column("n"), pa.array(log)], ["code", "n", "log"])
+
+    runs = weighed.filter("ones_ahead is not null").select("code", "n", "ones_ahead")
+    return cut_lineage(map_batches(runs, finish, "code long, n long, log double"), spark, "runs")
+
+
+def score_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, known: pd.Index, logs: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """For each stretch of a byte_stream: the sum of the logs of its known runs, and its other runs."""
+    logs = np.append(logs, 0.0)
+    scores, many, others = np.zeros(len(starts)), np.zeros(len(starts), np.int64), [np.empty(0, np.int64)]
+    for first in range(DEPTH, len(data), BLOCK):
+        last = min(first + BLOCK, len(data))
+        runs = byte_runs(data, first, last)
+        at = known.get_indexer(runs)
+        other = (at < 0) & inside(starts, ends, first, last)
+        others.append(runs[other])
+        begin, end = (np.clip(x, first, last) - first for x in (starts, ends))
+        for total, each in ((scores, logs[at]), (many, other.astype(np.int64))):
+            running = np.concatenate(([0], np.cumsum(each)))
+            total += running[end] - running[begin]
+    offsets = np.concatenate(([0], np.cumsum(many))).astype(np.int32)
+    return scores, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(others)))
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -213,17 +280,23 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[
     spark = docs.sparkSession
     source = docs.select(*keep, F.col(text).cast("string").alias("_text"), F.coalesce(learn, F.lit(False)).alias("_learn"))
     taught = source.filter("_learn").select(F.col("_text").alias("text"))
-    trees = spark.sparkContext.broadcast(fit_trees(taught))
+    runs = run_logs(source.select(F.col("_text").alias("text"), F.col("_learn").alias("learn")))
+    # no more than FREQUENT runs can reach this count
+    common = max((runs.agg(F.sum("n")).first()[0] or 0) / FREQUENT, 1)
+    usual = runs.filter(F.col("n") >= common).select("code", "log").toPandas()
+    known_runs = spark.sparkContext.broadcast((usual["code"].to_numpy(np.int64), usual["log"].to_numpy(float)))
     vocabulary = cut_lineage(count_words(taught), spark, "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     whole = total + 0.5 * (distinct + 1)
-    # no more than FREQUENT_WORDS words can reach this count
-    often = total / FREQUENT_WORDS
+    # no more than FREQUENT words can reach this count
+    often = total / FREQUENT
     frequent = vocabulary.filter(F.col("n") >= often).orderBy("word").toPandas()
     known = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), np.log10((frequent["n"].to_numpy(float) + 0.5) / whole)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, logs = known.value
+        codes, run_values = known_runs.value
+        index = pd.Index(codes)
         for part in (p for b in batches for p in slices_by_bytes(b, "text")):
             texts = [tokens(t) for t in part.column("text").to_pylist()]
             data, starts, ends = byte_stream(texts)
@@ -237,23 +310,27 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[
             running, hits = (np.concatenate(([0], np.cumsum(x[ids]))) for x in (value, found))
             rare = ~found[ids]
             cuts = np.concatenate(([0], np.cumsum(rare)))[bounds]
+            scores, other_runs = score_runs(data, starts, ends, index, run_values)
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), pa.array(np.diff(bounds)), pa.array(np.diff(hits[bounds]).astype(np.int64)), pa.array(np.diff(running[bounds])),
-                 pa.array(trees.value.score(data, starts, ends)), pa.array(ends - starts), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[ids[rare]]))],
-                ["row", "n_tokens", "n_known", "base", "score", "n_bytes", "rare"])
+                 pa.array(scores), pa.array(ends - starts), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[ids[rare]])), other_runs],
+                ["row", "n_tokens", "n_known", "base", "score", "n_bytes", "rare", "runs"])
 
     struct = "struct<" + ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in source.select(*keep).schema) + ">"
     rows = source.select(F.struct(*keep).alias("row"), F.col("_text").alias("text"))
-    scored = map_batches(rows, score, f"row {struct}, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<long>")
+    scored = map_batches(rows, score, f"row {struct}, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<long>, runs array<long>")
     scored = cut_lineage(scored.withColumn("_row", F.monotonically_increasing_id()), spark, "scores")
     # an unseen word counts 0.5; what a seen one has above that comes from the join
     rest = scored.select("_row", F.explode("rare").alias("word")).join(vocabulary.filter(F.col("n") < often), "word")
     rest = rest.groupBy("_row").agg(F.count("n").alias("_seen"), F.sum(F.log10((F.col("n") + 0.5) / 0.5)).alias("_above"))
+    others = scored.select("_row", F.explode("runs").alias("code")).join(runs.filter(F.col("n") < common), "code")
+    others = others.groupBy("_row").agg(F.sum("log").alias("_others"))
     unseen = F.size("rare") * F.log10(F.lit(0.5 / whole))
-    return scored.join(rest, "_row", "left").select(
+    score = F.col("score") + F.coalesce("_others", F.lit(0.0))
+    return scored.join(rest, "_row", "left").join(others, "_row", "left").select(
         "row.*", "n_tokens", (F.col("n_known") + F.coalesce("_seen", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + unseen + F.coalesce("_above", F.lit(0.0))).alias("base_score"), "score",
-        (-F.col("score") / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
+        (F.col("base") + unseen + F.coalesce("_above", F.lit(0.0))).alias("base_score"), score.alias("score"),
+        (-score / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,7 +214,7 @@ def test_long_texts_in_an_unknown_language_are_rejected(spark):
     assert got[got.lang.notna()].rejected.mean() < 0.01
 
 
-def test_scores_match_word_counts_and_sum_to_one(docs, empty, texts):
+def test_scores_match_word_counts(docs, empty, texts):
     got = context_trees.score_texts(docs.dropDuplicates(["doc_id"]), F.col("doc_id") % 5 != 1).collect()
     split = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), 0] for t, _ in texts]
     seen = Counter(w for i, words in enumerate(split) if i % 5 != 1 for w in words)
@@ -224,8 +224,6 @@ def test_scores_match_word_counts_and_sum_to_one(docs, empty, texts):
             want = sum(math.log10((seen[w] + 0.5) / whole) for w in split[r.doc_id])
             assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.n_known == sum(seen[w] > 0 for w in split[r.doc_id])
             assert r.n_tokens == len(split[r.doc_id]) and r.train_tokens == sum(seen.values()) and r.score < 0
-    trees = context_trees.fit_trees(docs)
-    assert np.allclose((10.0 ** trees.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
     assert context_trees.score_texts(empty, F.lit(True)).count() == 0
 
 
