@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -246,6 +246,15 @@ def score_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, known: pd
     return scores, pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(others)))
 
 
+def is_common(counted: DataFrame) -> Column:
+    """Whether a row is among those with the highest `n`, FREQUENT of them at most."""
+    level = F.coalesce(F.floor(8 * F.log2(F.when(F.col("n") > 0, F.col("n")))), F.lit(-1))
+    # a few hundred levels at most
+    sizes = counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = [r["level"] for r, total in zip(sizes, accumulate(r["count"] for r in sizes)) if total <= FREQUENT]
+    return level >= F.lit(fitting[-1]) if fitting else F.lit(False)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
 
@@ -281,16 +290,14 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[
     source = docs.select(*keep, F.col(text).cast("string").alias("_text"), F.coalesce(learn, F.lit(False)).alias("_learn"))
     taught = source.filter("_learn").select(F.col("_text").alias("text"))
     runs = run_logs(source.select(F.col("_text").alias("text"), F.col("_learn").alias("learn")))
-    # no more than FREQUENT runs can reach this count
-    common = max((runs.agg(F.sum("n")).first()[0] or 0) / FREQUENT, 1)
-    usual = runs.filter(F.col("n") >= common).select("code", "log").toPandas()
+    common_run = is_common(runs)
+    usual = runs.filter(common_run).select("code", "log").toPandas()
     known_runs = spark.sparkContext.broadcast((usual["code"].to_numpy(np.int64), usual["log"].to_numpy(float)))
     vocabulary = cut_lineage(count_words(taught), spark, "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     whole = total + 0.5 * (distinct + 1)
-    # no more than FREQUENT words can reach this count
-    often = total / FREQUENT
-    frequent = vocabulary.filter(F.col("n") >= often).orderBy("word").toPandas()
+    common_word = is_common(vocabulary)
+    frequent = vocabulary.filter(common_word).orderBy("word").toPandas()
     known = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), np.log10((frequent["n"].to_numpy(float) + 0.5) / whole)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,9 +328,9 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[
     scored = map_batches(rows, score, f"row {struct}, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<long>, runs array<long>")
     scored = cut_lineage(scored.withColumn("_row", F.monotonically_increasing_id()), spark, "scores")
     # an unseen word counts 0.5; what a seen one has above that comes from the join
-    rest = scored.select("_row", F.explode("rare").alias("word")).join(vocabulary.filter(F.col("n") < often), "word")
+    rest = scored.select("_row", F.explode("rare").alias("word")).join(vocabulary.filter(~common_word), "word")
     rest = rest.groupBy("_row").agg(F.count("n").alias("_seen"), F.sum(F.log10((F.col("n") + 0.5) / 0.5)).alias("_above"))
-    others = scored.select("_row", F.explode("runs").alias("code")).join(runs.filter(F.col("n") < common), "code")
+    others = scored.select("_row", F.explode("runs").alias("code")).join(runs.filter(~common_run), "code")
     others = others.groupBy("_row").agg(F.sum("log").alias("_others"))
     unseen = F.size("rare") * F.log10(F.lit(0.5 / whole))
     score = F.col("score") + F.coalesce("_others", F.lit(0.0))
