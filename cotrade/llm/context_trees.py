@@ -207,8 +207,8 @@ def run_logs(texts: DataFrame) -> DataFrame:
     kind = "code long, n long, ones_ahead array<float>, zeros double, ones double, weighted double"
     weighed = cut_lineage(map_batches(count_runs(texts), weigh_parts, kind), spark, "contexts")
     # at most 255 choices after each of 65,536 contexts
-    cut = weighed.filter("ones_ahead is null").select("code", "zeros", "ones", "weighted").orderBy("code").toPandas()
-    keys, zeros, ones, weighted = (cut[c].to_numpy() for c in cut)
+    cut = weighed.filter("ones_ahead is null").select("code", "zeros", "ones", "weighted").orderBy("code").toArrow()
+    keys, zeros, ones, weighted = (c.to_numpy() for c in cut.columns)
     _, settled, left = descend(climb(keys, zeros, ones, CUT, weighted))
     top = spark.sparkContext.broadcast((keys.astype(np.int32), settled.astype(np.float32), left.astype(np.float32)))
 
@@ -291,14 +291,14 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[
     taught = source.filter("_learn").select(F.col("_text").alias("text"))
     runs = run_logs(source.select(F.col("_text").alias("text"), F.col("_learn").alias("learn")))
     common_run = is_common(runs)
-    usual = runs.filter(common_run).select("code", "log").toPandas()
-    known_runs = spark.sparkContext.broadcast((usual["code"].to_numpy(np.int64), usual["log"].to_numpy(float)))
+    usual = runs.filter(common_run).select("code", "log").toArrow()
+    known_runs = spark.sparkContext.broadcast(tuple(c.to_numpy() for c in usual.columns))
     vocabulary = cut_lineage(count_words(taught), spark, "words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     whole = total + 0.5 * (distinct + 1)
     common_word = is_common(vocabulary)
-    frequent = vocabulary.filter(common_word).orderBy("word").toPandas()
-    known = spark.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), np.log10((frequent["n"].to_numpy(float) + 0.5) / whole)))
+    frequent = vocabulary.filter(common_word).orderBy("word").toArrow()
+    known = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10((frequent["n"].to_numpy() + 0.5) / whole)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, logs = known.value
