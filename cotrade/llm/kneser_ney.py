@@ -38,21 +38,6 @@ def letter_classes() -> np.ndarray:
     return classes
 
 
-def surface_classes() -> np.ndarray:
-    """Class of each byte for judging writing: lower-case letters, one class for capitals and
-    for digits, the common marks apart, and other bytes shared out."""
-    classes = np.zeros(256, np.uint8)
-    for i in range(26):
-        classes[ord("a") + i] = i + 1
-        classes[ord("A") + i] = 27
-    for digit in b"0123456789":
-        classes[digit] = 28
-    for i, mark in enumerate(b".,;:!?'\"()-|#*$%&<>\n"):
-        classes[mark] = 29 + i
-    classes[0x80:] = 49 + np.arange(128) % 15
-    return classes
-
-
 def ngram_blocks(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each block of bytes: the code of the n-gram that ends at each byte
     (symbols before a text's start are 0), and where in the block each text starts and ends."""
@@ -171,15 +156,6 @@ class NgramModels:
             found[new, k] = model.log_probability(codes[new])
         return -found
 
-    def own_bits(self, codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """The same under one model for each n-gram."""
-        at, new = self._rows(codes)
-        found = self.table[at, groups]
-        for k, model in enumerate(self.models if len(new) else []):
-            mine = new[groups[new] == k]
-            found[mine] = model.log_probability(codes[mine])
-        return -found
-
 
 def fit_models(counts: DataFrame, modified: bool) -> Iterator[NgramModels]:
     """Models from the counts of count_ngrams, GROUPS_AT_ONCE groups at a time in the order of their names;
