@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cotrade.functions.text import plain_decimal, register_date
+from cotrade.operators import leaders
 from cotrade.operators.amendments import link_amendments
 from cotrade.operators.bursts import unusual_buying
 from cotrade.operators.circles import circles
@@ -114,6 +115,14 @@ def test_leaders(trades, max_days, min_issuers):
     assert {(r.leader, r.follower): tuple(r)[2:] for r in got} == want and len(got) == len(want) > 0
 
 
+@pytest.mark.parametrize("busy", [2, 6])
+def test_leaders_counted_in_blocks(trades, monkeypatch, busy):
+    by_row = insider_leaders(trades, 5, 2).collect()
+    monkeypatch.setattr(leaders, "BUSY", busy)
+    monkeypatch.setattr(leaders, "BLOCK", 2)
+    assert sorted(insider_leaders(trades, 5, 2).collect()) == sorted(by_row) and by_row
+
+
 @pytest.mark.parametrize("min_groups", [2, 3])
 def test_circles(spark, min_groups):
     rng = random.Random(2)
