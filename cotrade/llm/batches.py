@@ -11,22 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cotrade.shipping import send_package
+from cotrade.shipping import keep_batches_small, send_package
 
 Batches = Iterator[pa.RecordBatch]
 
 
-#: Rows in an Arrow batch of texts, unless the session sets its own number. Spark's default of
-#: 10,000 can put gigabytes of long documents into one batch.
-BATCH_ROWS = "1000"
-
-
 def prepare(spark: SparkSession) -> None:
     """Make this package importable on the executors and keep batches of texts small."""
     send_package(spark)
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if spark.conf.get(setting) == "10000":
-        spark.conf.set(setting, BATCH_ROWS)
+    keep_batches_small(spark)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str | T.StructType) -> DataFrame:

@@ -3,11 +3,13 @@
 import datetime as dt
 import gzip
 
+import pyarrow as pa
 import pytest
 
 from cotrade.operators import filings as fl
 from cotrade.plans.us_ingest import ingest_counts_of, ingest_us, note_coverage
 from cotrade.sources import edgar_index as ix
+from cotrade.sources import landing
 from cotrade.sources import ownership as own
 from cotrade.sources.landing import landed_view
 
@@ -172,3 +174,15 @@ def test_counts_agree_with_ingest(spark, small_dir):
     total = [r for r in ui.ingest_counts(spark, small_dir).collect() if r.level == "total"][0]
     assert total.kept == ui.ingest_us_filings(spark, small_dir).count()
     assert total.parsed >= total.kept
+
+
+def test_only_a_few_documents_are_held_parsed(monkeypatch):
+    # made-up documents, one of them broken
+    bodies = [f"<ownershipDocument><remarks>{i}</remarks></ownershipDocument>".encode() for i in range(25)] + [None, b"<broken"]
+    held = []
+    array = pa.array
+    monkeypatch.setattr(landing, "PARSED_AT_ONCE", 4)
+    monkeypatch.setattr(landing.pa, "array", lambda values, *kind: held.append(len(values)) or array(values, *kind))
+    got = landing.parse_bodies(array(bodies, pa.binary())).to_pylist()
+    assert [g and g["remarks"] for g in got] == [*map(str, range(25)), None, None] and got[-1]["corrupt"] and got[-2] is None
+    assert max(held) == 4
