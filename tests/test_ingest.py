@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cotrade.operators import filings as fl
+from cotrade.plans import us_steps
 from cotrade.plans.us_ingest import ingest_counts_of, ingest_us, note_coverage
 from cotrade.sources import edgar_index as ix
 from cotrade.sources import landing
@@ -186,3 +187,9 @@ def test_only_a_few_documents_are_held_parsed(monkeypatch):
     got = landing.parse_bodies(array(bodies, pa.binary())).to_pylist()
     assert [g and g["remarks"] for g in got] == [*map(str, range(25)), None, None] and got[-1]["corrupt"] and got[-2] is None
     assert max(held) == 4
+
+
+def test_notes_and_remarks_come_from_one_scan(spark, small_dir):
+    found = us_steps.extract_note_prices(spark, small_dir)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {r.source for r in found.select("source").distinct().collect()} == {"footnote", "remarks"}
