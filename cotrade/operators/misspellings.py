@@ -27,9 +27,11 @@ def similar_words(words: DataFrame) -> DataFrame:
     bands = [F.struct(F.lit(b).alias("band"), F.xxhash64(*[least(b * HASHES + h) for h in range(HASHES)]).alias("hash")) for b in range(BANDS)]
     tables = words.filter(F.length("word") >= LEAST_LETTERS).withColumn("letters", pairs).select("word", F.inline(F.array(*bands)))
     tables = cut_lineage(tables, words.sparkSession, "letter_pairs")
-    met = tables.join(tables.withColumnRenamed("word", "other"), ["band", "hash"]).filter("word <> other").select("word", "other").distinct()
+    # compared wherever they meet, so that only similar pairs are gathered to drop repeated ones
     errors = F.when(F.least(F.length("word"), F.length("other")) >= 8, 2).otherwise(1)
-    return met.filter(F.levenshtein("word", "other") <= errors)
+    met = tables.join(tables.withColumnRenamed("word", "other"), ["band", "hash"]).filter("word < other")
+    pairs = met.filter(F.levenshtein("word", "other", 2).between(1, errors)).select("word", "other").distinct()
+    return pairs.select(F.inline(F.array(F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other")))))
 
 
 def misspelt_names(names: DataFrame, name: str = "name", ratio: int = 3) -> DataFrame:
@@ -42,10 +44,17 @@ def misspelt_names(names: DataFrame, name: str = "name", ratio: int = 3) -> Data
     spelt = names.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("name")).agg(F.count(F.lit(1)).alias("n"))
     known = spelt.groupBy(name_key(F.col("name")).alias("key")).agg(F.max_by("name", F.struct("n", "name")).alias("name"), F.sum("n").alias("rows"))
     known = cut_lineage(known, names.sparkSession, "names")
-    each = known.select("key", "rows", "name", F.split("key", " ").alias("words"), F.posexplode(F.split("key", " ")).alias("at", "word"))
-    changed = each.join(similar_words(each.select("word").distinct()), "word")
-    corrected = F.array_join(F.array_sort(F.transform("words", lambda w, i: F.when(i == F.col("at"), F.col("other")).otherwise(w))), " ")
+    each = known.select("key", "rows", F.posexplode(F.split("key", " ")).alias("at", "word"))
+    # a word can only be corrected to one of a name that is frequent enough
+    most = cut_lineage(each.groupBy("word").agg(F.max("rows").alias("most")), names.sparkSession, "words")
+    similar = similar_words(most.select("word")).join(most.withColumnRenamed("word", "other"), "other")
+    changed = each.join(similar, "word").filter(F.col("most") >= ratio * F.col("rows"))
+    corrected = F.array_join(F.array_sort(F.transform(F.split("key", " "), lambda w, i: F.when(i == F.col("at"), F.col("other")).otherwise(w))), " ")
+    # names meet by hashes, as there are many more corrected names than real ones; only those that meet are spelt out
+    met = changed.select(F.xxhash64("key").alias("id"), "at", "other", F.xxhash64(corrected).alias("likely_id")).join(
+        known.select(F.xxhash64("key").alias("likely_id")).distinct(), "likely_id", "left_semi")
     others = known.select(F.col("key").alias("likely"), F.struct(F.col("rows").alias("n"), F.col("name").alias("to")).alias("target"))
-    found = changed.select("key", "name", "rows", corrected.alias("likely")).join(others, "likely").filter(F.col("target.n") >= ratio * F.col("rows"))
+    found = known.withColumn("id", F.xxhash64("key")).join(met, "id").select("key", "name", "rows", corrected.alias("likely"))
+    found = found.join(others, "likely").filter(F.col("target.n") >= ratio * F.col("rows"))
     return found.groupBy("key", "name", "rows").agg(F.max("target").alias("best")).select(
         "name", "rows", F.col("best.to").alias("likely_name"), F.col("best.n").alias("likely_rows"))

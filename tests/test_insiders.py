@@ -18,7 +18,7 @@ from cotrade.operators.circles import circles
 from cotrade.operators.fi import revision_changes
 from cotrade.operators.holdings import realised_gains
 from cotrade.operators.leaders import insider_leaders
-from cotrade.operators.misspellings import misspelt_names
+from cotrade.operators.misspellings import misspelt_names, similar_words
 from cotrade.operators.price_clusters import tight_clusters
 from cotrade.operators.register_history import TRADE, register_validity
 from cotrade.operators.us import with_us_keys
@@ -235,3 +235,11 @@ def test_planted_typing_errors_are_found(spark):
     got = {r.name: r.likely_name for r in misspelt_names(df).collect()}
     assert np.mean([got.get(wrong) == name for wrong, name in planted.items()]) > 0.95
     assert not set(got) - set(planted)
+
+
+def test_similar_words(spark):
+    # made-up words: pairs with one error, with two, and with too many for their length
+    words = ["anders", "ander", "andres", "holmqvist", "holmkvizt", "stone", "stones", "bo", "bob"]
+    got = {tuple(r) for r in similar_words(spark.createDataFrame([(w,) for w in words], "word string")).collect()}
+    assert {("anders", "ander"), ("ander", "anders"), ("stone", "stones"), ("stones", "stone")} <= got
+    assert not got & {("anders", "andres"), ("bo", "bob"), ("bob", "bo")} and all((b, a) in got for a, b in got)
