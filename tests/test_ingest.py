@@ -189,6 +189,17 @@ def test_only_a_few_documents_are_held_parsed(monkeypatch):
     assert max(held) == 4
 
 
+def test_indexes_and_documents_share_a_python_worker(spark):
+    assert landed(spark)._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_only_whole_archives_are_unpacked(spark):
+    # made-up bodies, one of them a cut archive
+    packed = gzip.compress(b"text")
+    rows = spark.createDataFrame([(b,) for b in (packed, b"plain", b"", None, packed[:-9])], "body binary")
+    assert [r.b and bytes(r.b) for r in rows.select(ix.gunzip_if_compressed("body").alias("b")).collect()] == [b"text", b"plain", b"", None, None]
+
+
 def test_notes_and_remarks_come_from_one_scan(spark, small_dir):
     found = us_steps.extract_note_prices(spark, small_dir)
     assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
