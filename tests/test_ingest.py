@@ -5,6 +5,7 @@ import gzip
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cotrade.operators import filings as fl
 from cotrade.plans import us_steps
@@ -193,6 +194,20 @@ def test_indexes_and_documents_share_a_python_worker(spark):
     assert landed(spark)._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_only_packed_indexes_reach_python_a_few_at_a_time(spark, monkeypatch):
+    def batch_bytes(body: pa.Array) -> pa.Array:
+        size = str(sum(len(b) for b in body.to_pylist() if b)).encode()
+        return pa.array([size if b.is_valid else None for b in body], pa.binary())
+
+    monkeypatch.setattr(landing, "gunzip_if_compressed", F.arrow_udf(batch_bytes, "binary"))
+    # made-up bodies of 3 MB: six that start like an archive, one plain
+    bodies = [b"\x1f\x8b" + bytes(3_000_000)] * 6 + [b"plain" * 600_000]
+    rows = [(i, f"{BASE}form.{20250801 + i}.idx", None, 200, "text/plain", b) for i, b in enumerate(bodies)]
+    texts = [r.index_text for r in landed_view(spark.createDataFrame(rows, RESP).coalesce(1)).orderBy("fetch_id").collect()]
+    assert texts[6] == "plain" * 600_000
+    assert max(map(int, texts[:6])) < 8_000_000
+
+
 def test_only_whole_archives_are_unpacked(spark):
     # made-up bodies, one of them a cut archive
     packed = gzip.compress(b"text")
